@@ -83,7 +83,7 @@ VALIDATE_POSTINGS_SQL = (
     "CASE WHEN " + _DATE.format(c="last_processed_time") + " < " + _DATE.format(c="first_seen")
     + " THEN 'negative_duration' END, "
     "CASE WHEN is_being_worked IS NOT NULL AND is_being_worked NOT IN ('t', 'f') THEN 'status_unknown' END"
-    "], x -> x IS NOT NULL) AS issues FROM job_postings) WHERE len(issues) > 0"
+    "], lambda x: x IS NOT NULL) AS issues FROM job_postings) WHERE len(issues) > 0"
 )
 
 DUPLICATE_JOB_LINKS_SQL = r"""
