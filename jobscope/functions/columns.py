@@ -46,8 +46,12 @@ def is_remote(location: str | Column = "job_location", job_type: str | Column =
 
 
 def has_location(c: str | Column = "job_location") -> Column:
-    """Location present and not made only of spaces (a tab still counts as text)."""
-    return F.coalesce(F.btrim(_col(c), F.lit(" ")) != "", F.lit(False))
+    """Location present and not made only of spaces (a tab still counts as text).
+
+    Written as ``IS NOT NULL AND ...`` so that the null test reaches the scan;
+    the result is never NULL because ``false AND NULL`` is false.
+    """
+    return _col(c).isNotNull() & (F.btrim(_col(c), F.lit(" ")) != "")
 
 
 def avg_as_float(c: str | Column) -> Column:
