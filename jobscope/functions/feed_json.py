@@ -9,7 +9,7 @@ turns accepted objects into a map of field text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
@@ -35,30 +35,37 @@ def _wrapped_in_object(v: Column) -> Column:
     return F.concat(F.lit('{"w":'), v, F.lit("}"))
 
 
-def record_reason(value: str | Column = "value") -> Column:
-    """Why a feed value is rejected, or NULL when it is accepted.
+def with_reason(df: DataFrame, value: str = "value", out: str = "reason") -> DataFrame:
+    """Add ``out``: why each feed value is rejected, or NULL when it is accepted.
 
     The parser stops after the first JSON value, so the text is parsed inside
-    an array and inside an object as well: trailing text after the value breaks
-    at least one of the two wrappers, which makes the check one of complete JSON.
+    an array and inside an object: trailing text after the value breaks at
+    least one of the two wrappers, which makes the check one of complete JSON.
+
+    The three parses are columns of their own projection. Spark does not
+    share a sub-expression between the branches of a CASE, so computing the
+    reason straight from the text would parse it again in every branch.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    as_array = F.try_parse_json(_wrapped_in_array(v))
-    as_object = F.try_parse_json(_wrapped_in_object(v))
-    parsed = F.try_variant_get(as_array, "$[0]", "variant")
-    keys = F.json_object_keys(v)
+    v = F.col(value)
+    parsed = df.select(
+        "*",
+        F.try_parse_json(_wrapped_in_array(v)).alias("_as_array"),
+        F.try_parse_json(_wrapped_in_object(v)).isNotNull().alias("_complete"),
+        F.json_object_keys(v).alias("_keys"),
+    )
+    linked = parsed.select("*", F.try_variant_get("_as_array", "$[0].job_link", "variant").alias("_link"))
+    keys, link = F.col("_keys"), F.col("_link")
     repeated = F.size(keys) > F.size(F.array_distinct(keys))
     # The variant parser also refuses repeated names; such text is still judged
-    # for strict syntax by the Jackson reader with lenient options switched off.
+    # for strict syntax by the Jackson reader with its lenient options off.
     strict_with_repeats = (
         F.from_json(_wrapped_in_array(v), ArrayType(StringType()), _STRICT).isNotNull()
         & F.from_json(_wrapped_in_object(v), _TEXT_MAP, _STRICT).isNotNull()
     )
-    link = F.try_variant_get(parsed, "$.job_link", "variant")
-    return (
+    reason = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(
-            as_array.isNull() | as_object.isNull(),
+            F.col("_as_array").isNull() | ~F.col("_complete"),
             F.when(keys.isNotNull() & repeated & strict_with_repeats, F.lit("duplicate_field"))
             .otherwise(F.lit("malformed_json")),
         )
@@ -70,6 +77,7 @@ def record_reason(value: str | Column = "value") -> Column:
             F.lit("invalid_job_link"),
         )
     )
+    return linked.select("*", reason.alias(out)).drop("_as_array", "_complete", "_keys", "_link")
 
 
 def field_text_map(value: str | Column = "value") -> Column:

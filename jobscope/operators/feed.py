@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.functions.feed_json import field_text_map, record_reason
+from jobscope.functions.feed_json import field_text_map, with_reason
 from jobscope.schemas import POSTING_COLUMNS, POSTING_FIELDS
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -23,10 +23,29 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(RECORD_KEY)
 
 
+def _with_fields(judged_records: DataFrame) -> DataFrame:
+    return judged_records.withColumn("fields", F.when(F.col("reason").isNull(), field_text_map("value")))
+
+
 def classify(records: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL when accepted) and ``fields``, the text map of an accepted object."""
-    return (records.withColumn("reason", record_reason("value"))
-            .withColumn("fields", F.when(F.col("reason").isNull(), field_text_map("value"))))
+    """Add ``reason`` (NULL when accepted) and ``fields``, the text map of an accepted object.
+
+    For records that are already distinct, such as one de-duplicated micro-batch.
+    """
+    return _with_fields(with_reason(records))
+
+
+def judged(feed: DataFrame) -> DataFrame:
+    """Distinct records of a feed table with ``reason`` and ``fields``.
+
+    The reason is computed per delivery and carried through the
+    de-duplicating aggregation, which also keeps a later filter on it from
+    being pushed down and evaluated a second time.
+    """
+    per_delivery = with_reason(feed.select("key", "value", *RECORD_KEY, "timestamp"))
+    records = per_delivery.groupBy(*RECORD_KEY).agg(
+        *[F.first(c).alias(c) for c in ["key", "value", "timestamp", "reason"]])
+    return _with_fields(records)
 
 
 def accepted(classified: DataFrame) -> DataFrame:
@@ -48,7 +67,7 @@ def _extra_map(fields: Column) -> Column:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Accepted records as typed posting updates keyed by the payload job_link."""
-    acc = accepted(classify(distinct_records(feed)))
+    acc = accepted(judged(feed))
     return acc.select(
         "partition", "offset", "timestamp", "job_link",
         *[F.col("fields")[c].alias(c) for c in POSTING_FIELDS],
@@ -79,7 +98,7 @@ def record_cells(acc: DataFrame, with_presence: bool = False) -> DataFrame:
 
 def posting_cells(feed: DataFrame) -> DataFrame:
     """One (partition, offset, job_link, field, value) per non-null field of every accepted record."""
-    cells = record_cells(accepted(classify(distinct_records(feed))))
+    cells = record_cells(accepted(judged(feed)))
     return cells.select("partition", "offset", "job_link", "field", "value")
 
 
@@ -102,13 +121,13 @@ def merge_cells(cells: DataFrame) -> DataFrame:
 
 def latest_postings(feed: DataFrame) -> DataFrame:
     """Per job_link of the feed alone, the latest non-null value of every field."""
-    acc = accepted(classify(distinct_records(feed)))
+    acc = accepted(judged(feed))
     return merge_cells(record_cells(acc, with_presence=True))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Every rejected record once, with its reason."""
-    return rejected(classify(distinct_records(feed)))
+    return rejected(judged(feed))
 
 
 def replay_feed(feed: DataFrame) -> DataFrame:
@@ -118,7 +137,7 @@ def replay_feed(feed: DataFrame) -> DataFrame:
 
 def feed_key_mismatch(feed: DataFrame) -> DataFrame:
     """Accepted records whose message key is missing or differs from the payload job_link."""
-    acc = accepted(classify(distinct_records(feed)))
+    acc = accepted(judged(feed))
     return (acc.filter(~F.col("key").eqNullSafe(F.col("job_link")))
             .select("partition", "offset", F.col("key").alias("message_key"),
                     F.col("job_link").alias("payload_job_link")))
@@ -126,7 +145,7 @@ def feed_key_mismatch(feed: DataFrame) -> DataFrame:
 
 def feed_schema_drift(feed: DataFrame) -> DataFrame:
     """Per top-level field name of accepted records: how often non-null, null or '' and when first seen."""
-    acc = accepted(classify(distinct_records(feed)))
+    acc = accepted(judged(feed))
     entries = acc.select("timestamp", F.explode(F.map_entries("fields")).alias("e"))
     known = F.array(*[F.lit(c) for c in POSTING_COLUMNS])
     return (entries.groupBy(F.col("e.key").alias("field"))
@@ -140,10 +159,9 @@ def feed_schema_drift(feed: DataFrame) -> DataFrame:
 
 def feed_delivery_audit(feed: DataFrame) -> DataFrame:
     """Per partition: deliveries, distinct records, redelivered records, offset range, accepted and rejected."""
-    per_record = (feed.groupBy(*RECORD_KEY)
-                  .agg(F.count(F.lit(1)).alias("n"), F.first("value").alias("value")))
-    judged = per_record.withColumn("ok", record_reason("value").isNull())
-    return (judged.groupBy("partition")
+    per_record = (with_reason(feed.select("value", *RECORD_KEY)).groupBy(*RECORD_KEY)
+                  .agg(F.count(F.lit(1)).alias("n"), F.first("reason").isNull().alias("ok")))
+    return (per_record.groupBy("partition")
             .agg(F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("n") > 1).alias("redelivered"),
                  F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
@@ -164,7 +182,7 @@ def utc_hour_start(ts: str | Column) -> Column:
 
 def daily_live_activity(feed: DataFrame) -> DataFrame:
     """Per UTC day of record time: accepted updates, postings updated and postings first seen."""
-    acc = (accepted(classify(distinct_records(feed)))
+    acc = (accepted(judged(feed))
            .select("job_link", "offset", "partition", utc_day("timestamp").alias("day")))
     per_day = acc.groupBy("day").agg(F.count(F.lit(1)).alias("updates"),
                                      F.count_distinct("job_link").alias("postings_updated"))
@@ -182,9 +200,9 @@ def rejects_by_reason(feed: DataFrame) -> DataFrame:
 
 def volume_by_hour(feed: DataFrame) -> DataFrame:
     """Distinct records, accepted and rejected per UTC hour of record time."""
-    judged = distinct_records(feed).select(utc_hour_start("timestamp").alias("window_start"),
-                                           record_reason("value").isNull().alias("ok"))
-    return judged.groupBy("window_start").agg(
+    hours = judged(feed).select(utc_hour_start("timestamp").alias("window_start"),
+                                F.col("reason").isNull().alias("ok"))
+    return hours.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("accepted"),
         F.count_if(~F.col("ok")).alias("rejected"))
 

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobscope.functions.feed_json import record_reason
+from jobscope.functions.feed_json import with_reason
 from jobscope.operators.feed import RECORD_KEY
 from jobscope.sources.fs import latest_batch_dir
 
 
 def volume_by_hour_stream(feed: DataFrame) -> DataFrame:
     """Streaming counts of distinct records, accepted and rejected, per UTC hour of record time."""
-    judged = feed.dropDuplicates(RECORD_KEY).select(
+    judged = with_reason(feed.dropDuplicates(RECORD_KEY)).select(
         F.window("timestamp", "1 hour").start.alias("window_start"),
-        record_reason("value").isNull().alias("ok"))
+        F.col("reason").isNull().alias("ok"))
     return judged.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("accepted"),
         F.count_if(~F.col("ok")).alias("rejected"))
@@ -29,7 +29,7 @@ def volume_by_hour_stream(feed: DataFrame) -> DataFrame:
 
 def rejects_by_reason_stream(feed: DataFrame) -> DataFrame:
     """Streaming counts of distinct rejected records per reason."""
-    reasons = feed.dropDuplicates(RECORD_KEY).select(record_reason("value").alias("reason"))
+    reasons = with_reason(feed.dropDuplicates(RECORD_KEY)).select("reason")
     return reasons.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
