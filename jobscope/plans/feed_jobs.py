@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.operators import feed as feed_ops
-from jobscope.operators import geo, skills, store as store_ops
+from jobscope.operators import geo, recommend, skills, store as store_ops
 from jobscope.plans import inputs
 from jobscope.session import run_path
 from jobscope.sources.feed import write_feed
@@ -88,3 +88,8 @@ def live_posting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_ops.live_posting_changes(inputs.feed(spark, data_dir), inputs.postings(spark, data_dir),
                                           inputs.store(spark, data_dir))
 
+
+
+def recommend_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top open postings per (search country, job level) over batch plus live postings."""
+    return recommend.recommend_postings(_current(spark, data_dir), inputs.skills(spark, data_dir))
