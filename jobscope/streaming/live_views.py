@@ -107,7 +107,8 @@ def company_level_summary() -> DeltaSummary:
                         ["job_level", "company"])
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
+def latest_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
+    """The ``batch_id=M`` folder under ``path`` with the largest M below ``batch_id``."""
     ids = [int(n.split("=", 1)[1]) for n in child_dirs(spark, path) if n.startswith("batch_id=")]
     earlier = [i for i in ids if i < batch_id]
     return f"{path}/batch_id={max(earlier)}" if earlier else None
@@ -129,7 +130,7 @@ def refresh_after_batch(spark: SparkSession, summary: DeltaSummary, view_dir: st
     """
     cells = spark.read.parquet(cell_log)
     upto = cells.filter(F.col("batch_id") <= batch_id).drop("batch_id")
-    previous = {name: _latest_before(spark, f"{view_dir}/parts/{name}", batch_id) for name in summary.parts}
+    previous = {name: latest_before(spark, f"{view_dir}/parts/{name}", batch_id) for name in summary.parts}
     part_dir = {name: f"{view_dir}/parts/{name}/batch_id={batch_id}" for name in summary.parts}
     cached = []
     try:
