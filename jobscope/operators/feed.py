@@ -215,3 +215,7 @@ def publish_feed(postings: DataFrame) -> DataFrame:
     """
     return postings.select(F.col("job_link").alias("key"),
                            F.to_json(F.struct(*POSTING_COLUMNS), {"ignoreNullFields": "true"}).alias("value"))
+
+
+# DuckDB statement of the replay: copies of a record are identical, so DISTINCT keeps one.
+REPLAY_FEED_SQL = 'SELECT DISTINCT "partition", "offset", "key", "value", "timestamp" FROM feed_messages'

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions import format_two_decimals
-from jobscope.operators.trends import MONTH_COLUMNS
+from jobscope.operators.geo import CITY_FEATURES_SQL, LOCATION_HEAT_MAP_SQL
+from jobscope.operators.trends import MONTH_COLUMNS, YEAR_FEATURES_SQL
 
 HEAT_MAP_METRICS = ["job_count", "avg_duration_days", "remote_job_count", "unique_companies", "top_job_type"]
 HEAT_MAP_COLUMNS = ["job_count", "avg_duration_days", "remote_job_count", "unique_companies",
@@ -71,3 +72,52 @@ def location_request_reports(heat_map: DataFrame, requests: DataFrame) -> DataFr
     ok = F.col("status") == "ok"
     return answered.select("request_id", "location", "status",
                            *[F.when(ok, c).alias(name) for c, name in zip(_display(), HEAT_MAP_METRICS)])
+
+
+def _display_sql(x: str) -> str:
+    """DuckDB text of a float rounded half up to two decimals from its shortest form, or 'N/A'."""
+    return (f"coalesce(CAST(CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR),"
+            f" 'N/A')")
+
+
+LOCATION_REPORT_SQL = (
+    "WITH hm AS (" + LOCATION_HEAT_MAP_SQL + ") "
+    "SELECT location_key, 'job_count' AS metric, CAST(job_count AS VARCHAR) AS value FROM hm "
+    "UNION ALL SELECT location_key, 'avg_duration_days', " + _display_sql("avg_duration_days") + " FROM hm "
+    "UNION ALL SELECT location_key, 'remote_job_count', CAST(remote_job_count AS VARCHAR) FROM hm "
+    "UNION ALL SELECT location_key, 'unique_companies', CAST(unique_companies AS VARCHAR) FROM hm "
+    "UNION ALL SELECT location_key, 'top_job_type', top_job_type FROM hm"
+)
+
+CITY_REPORT_SQL = (
+    "WITH c AS (" + CITY_FEATURES_SQL + ") "
+    "SELECT search_city, 'open_count' AS metric, CAST(open_count AS VARCHAR) AS value FROM c "
+    "UNION ALL SELECT search_city, 'total_count', CAST(total_count AS VARCHAR) FROM c "
+    "UNION ALL SELECT search_city, 'avg_duration_days', " + _display_sql("avg_duration_days") + " FROM c"
+)
+
+YEARLY_REPORT_SQL = (
+    "WITH y AS (" + YEAR_FEATURES_SQL + ") "
+    + " UNION ALL ".join(f"SELECT year, {m} AS month, {c} AS avg_duration_days FROM y"
+                         for m, c in zip(range(1, 13), MONTH_COLUMNS))
+)
+
+_LOOKUP = (
+    "WITH hm AS (" + LOCATION_HEAT_MAP_SQL + "), a AS ("
+    "SELECT r.request_id, r.location, CASE WHEN r.location IS NULL OR r.location = '' THEN 'invalid' "
+    "WHEN hm.location_key IS NOT NULL THEN 'ok' ELSE 'not_found' END AS status, hm.* "
+    "FROM location_requests r LEFT JOIN hm ON r.location = hm.location_key) "
+)
+
+LOCATION_LOOKUP_SQL = (
+    _LOOKUP + "SELECT request_id, location, status, " + ", ".join(HEAT_MAP_COLUMNS) + " FROM a"
+)
+
+LOCATION_REQUEST_REPORTS_SQL = (
+    _LOOKUP + "SELECT request_id, location, status, "
+    "CASE WHEN status = 'ok' THEN CAST(job_count AS VARCHAR) END, "
+    "CASE WHEN status = 'ok' THEN " + _display_sql("avg_duration_days") + " END, "
+    "CASE WHEN status = 'ok' THEN CAST(remote_job_count AS VARCHAR) END, "
+    "CASE WHEN status = 'ok' THEN CAST(unique_companies AS VARCHAR) END, "
+    "CASE WHEN status = 'ok' THEN top_job_type END FROM a"
+)

@@ -132,3 +132,8 @@ def merge_into_versioned(updates: DataFrame, table_dir: str, keys: Sequence[str]
     versions = [int(n[2:]) for n in child_dirs(spark, table_dir) if n.startswith("v=")]
     target = f"{table_dir}/v={max(versions, default=0) + 1}"
     return publish_summary(merged, target, keys)
+
+
+# DuckDB statements of the loads: the warehouse copies equal the exports row for row.
+LOAD_POSTINGS_SQL = "SELECT " + ", ".join(POSTING_COLUMNS) + " FROM job_postings"
+LOAD_SKILLS_SQL = "SELECT job_link, job_skills FROM job_skills"
