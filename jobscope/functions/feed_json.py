@@ -56,7 +56,7 @@ def with_reason(df: DataFrame, value: str = "value", out: str = "reason") -> Dat
     linked = parsed.select("*", F.try_variant_get("_as_array", "$[0].job_link", "variant").alias("_link"))
     keys, link = F.col("_keys"), F.col("_link")
     repeated = F.size(keys) > F.size(F.array_distinct(keys))
-    # The variant parser also refuses repeated names; such text is still judged
+    # The variant parser also refuses repeated names; such text is still classified
     # for strict syntax by the Jackson reader with its lenient options off.
     strict_with_repeats = (
         F.from_json(_wrapped_in_array(v), ArrayType(StringType()), _STRICT).isNotNull()

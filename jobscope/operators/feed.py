@@ -23,8 +23,8 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(RECORD_KEY)
 
 
-def _with_fields(judged_records: DataFrame) -> DataFrame:
-    return judged_records.withColumn("fields", F.when(F.col("reason").isNull(), field_text_map("value")))
+def _with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", F.when(F.col("reason").isNull(), field_text_map("value")))
 
 
 def classify(records: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def classify(records: DataFrame) -> DataFrame:
     return _with_fields(with_reason(records))
 
 
-def judged(feed: DataFrame) -> DataFrame:
+def classified_records(feed: DataFrame) -> DataFrame:
     """Distinct records of a feed table with ``reason`` and ``fields``.
 
     The reason is computed per delivery and carried through the
@@ -67,7 +67,7 @@ def _extra_map(fields: Column) -> Column:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Accepted records as typed posting updates keyed by the payload job_link."""
-    acc = accepted(judged(feed))
+    acc = accepted(classified_records(feed))
     return acc.select(
         "partition", "offset", "timestamp", "job_link",
         *[F.col("fields")[c].alias(c) for c in POSTING_FIELDS],
@@ -98,7 +98,7 @@ def record_cells(acc: DataFrame, with_presence: bool = False) -> DataFrame:
 
 def posting_cells(feed: DataFrame) -> DataFrame:
     """One (partition, offset, job_link, field, value) per non-null field of every accepted record."""
-    cells = record_cells(accepted(judged(feed)))
+    cells = record_cells(accepted(classified_records(feed)))
     return cells.select("partition", "offset", "job_link", "field", "value")
 
 
@@ -121,13 +121,13 @@ def merge_cells(cells: DataFrame) -> DataFrame:
 
 def latest_postings(feed: DataFrame) -> DataFrame:
     """Per job_link of the feed alone, the latest non-null value of every field."""
-    acc = accepted(judged(feed))
+    acc = accepted(classified_records(feed))
     return merge_cells(record_cells(acc, with_presence=True))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Every rejected record once, with its reason."""
-    return rejected(judged(feed))
+    return rejected(classified_records(feed))
 
 
 def replay_feed(feed: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def replay_feed(feed: DataFrame) -> DataFrame:
 
 def feed_key_mismatch(feed: DataFrame) -> DataFrame:
     """Accepted records whose message key is missing or differs from the payload job_link."""
-    acc = accepted(judged(feed))
+    acc = accepted(classified_records(feed))
     return (acc.filter(~F.col("key").eqNullSafe(F.col("job_link")))
             .select("partition", "offset", F.col("key").alias("message_key"),
                     F.col("job_link").alias("payload_job_link")))
@@ -145,7 +145,7 @@ def feed_key_mismatch(feed: DataFrame) -> DataFrame:
 
 def feed_schema_drift(feed: DataFrame) -> DataFrame:
     """Per top-level field name of accepted records: how often non-null, null or '' and when first seen."""
-    acc = accepted(judged(feed))
+    acc = accepted(classified_records(feed))
     entries = acc.select("timestamp", F.explode(F.map_entries("fields")).alias("e"))
     known = F.array(*[F.lit(c) for c in POSTING_COLUMNS])
     return (entries.groupBy(F.col("e.key").alias("field"))
@@ -182,7 +182,7 @@ def utc_hour_start(ts: str | Column) -> Column:
 
 def daily_live_activity(feed: DataFrame) -> DataFrame:
     """Per UTC day of record time: accepted updates, postings updated and postings first seen."""
-    acc = (accepted(judged(feed))
+    acc = (accepted(classified_records(feed))
            .select("job_link", "offset", "partition", utc_day("timestamp").alias("day")))
     per_day = acc.groupBy("day").agg(F.count(F.lit(1)).alias("updates"),
                                      F.count_distinct("job_link").alias("postings_updated"))
@@ -200,7 +200,7 @@ def rejects_by_reason(feed: DataFrame) -> DataFrame:
 
 def volume_by_hour(feed: DataFrame) -> DataFrame:
     """Distinct records, accepted and rejected per UTC hour of record time."""
-    hours = judged(feed).select(utc_hour_start("timestamp").alias("window_start"),
+    hours = classified_records(feed).select(utc_hour_start("timestamp").alias("window_start"),
                                 F.col("reason").isNull().alias("ok"))
     return hours.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("accepted"),
@@ -218,4 +218,6 @@ def publish_feed(postings: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the replay: copies of a record are identical, so DISTINCT keeps one.
-REPLAY_FEED_SQL = 'SELECT DISTINCT "partition", "offset", "key", "value", "timestamp" FROM feed_messages'
+# Record times are returned as UTC wall-clock timestamps, as Spark shows them in a UTC session.
+REPLAY_FEED_SQL = ('SELECT DISTINCT "partition", "offset", "key", "value", '
+                   '"timestamp" AT TIME ZONE \'UTC\' AS "timestamp" FROM feed_messages')

@@ -60,10 +60,10 @@ def read_feedback(spark: SparkSession, source: str, fmt: str = "parquet", option
 def write_feedback_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Append one micro-batch's events and correct the per-posting counts; rerunning a batch replaces it."""
     spark = batch.sparkSession
-    judged = batch.withColumn("reason", feedback_reason()).persist()
+    classified = batch.withColumn("reason", feedback_reason()).persist()
     try:
-        judged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
-        valid = judged.filter(F.col("reason").isNull()).drop("reason")
+        classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+        valid = classified.filter(F.col("reason").isNull()).drop("reason")
         valid.write.mode("overwrite").parquet(f"{root}/events/batch_id={batch_id}")
         part = posting_feedback_part()
         delta = contributions(spark.read.parquet(f"{root}/events/batch_id={batch_id}"), part)
@@ -71,7 +71,7 @@ def write_feedback_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         counts = apply_delta(spark.read.parquet(previous), delta, part) if previous else delta
         counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
     finally:
-        judged.unpersist()
+        classified.unpersist()
 
 
 def start_feedback_capture(events: DataFrame, root: str, trigger: dict | None = None) -> StreamingQuery:

@@ -19,10 +19,10 @@ from jobscope.sources.fs import latest_batch_dir
 
 def volume_by_hour_stream(feed: DataFrame) -> DataFrame:
     """Streaming counts of distinct records, accepted and rejected, per UTC hour of record time."""
-    judged = with_reason(feed.dropDuplicates(RECORD_KEY)).select(
+    classified = with_reason(feed.dropDuplicates(RECORD_KEY)).select(
         F.window("timestamp", "1 hour").start.alias("window_start"),
         F.col("reason").isNull().alias("ok"))
-    return judged.groupBy("window_start").agg(
+    return classified.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("accepted"),
         F.count_if(~F.col("ok")).alias("rejected"))
 

@@ -57,7 +57,7 @@ def distinct_records(feed: pd.DataFrame) -> pd.DataFrame:
     return feed.drop_duplicates(["topic", "partition", "offset"]).reset_index(drop=True)
 
 
-def judged(feed: pd.DataFrame) -> pd.DataFrame:
+def classified_records(feed: pd.DataFrame) -> pd.DataFrame:
     d = distinct_records(feed).copy()
     d["reason"] = [reason(v) for v in d["value"]]
     d["fields"] = [json.loads(v) if r is None else None for v, r in zip(d["value"], d["reason"])]
@@ -65,7 +65,7 @@ def judged(feed: pd.DataFrame) -> pd.DataFrame:
 
 
 def accepted(feed: pd.DataFrame) -> pd.DataFrame:
-    d = judged(feed)
+    d = classified_records(feed)
     d = d[d["reason"].isna()].copy()
     d["job_link"] = [f["job_link"] for f in d["fields"]]
     return d

@@ -11,7 +11,7 @@ import pytest
 from jobscope.operators.geo import LOCATION_HEAT_MAP_SQL
 from jobscope.plans import feed_jobs, stream_jobs
 from jobscope.schemas import POSTING_FIELDS
-from tests import feed_reference as ref
+from tests import feed_rules as rules
 from tests.conftest import diff, rows_of_spark, same_multiset
 
 DATASETS = ["sf_small", "odd_dir"]
@@ -31,7 +31,7 @@ def test_quarantine_reasons(spark, request, dataset):
     d = request.getfixturevalue(dataset)
     feed = _read(d, "feed_messages")
     want = [(r.partition, r.offset, r.key, r.value, r.reason)
-            for r in ref.judged(feed).itertuples() if r.reason is not None]
+            for r in rules.classified_records(feed).itertuples() if r.reason is not None]
     got = rows_of_spark(feed_jobs.quarantine_feed_rejects(spark, d))
     assert same_multiset(got, [tuple(None if pd.isna(x) else x for x in w) for w in want]), diff(got, want)
 
@@ -39,7 +39,7 @@ def test_quarantine_reasons(spark, request, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_posting_cells(spark, request, dataset):
     d = request.getfixturevalue(dataset)
-    want = ref.cells(_read(d, "feed_messages"))
+    want = rules.cells(_read(d, "feed_messages"))
     got = rows_of_spark(feed_jobs.posting_cells(spark, d))
     assert same_multiset(got, want), diff(got, want)
 
@@ -47,10 +47,10 @@ def test_posting_cells(spark, request, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_parse_feed_keys_and_extra(spark, request, dataset):
     d = request.getfixturevalue(dataset)
-    acc = ref.accepted(_read(d, "feed_messages"))
+    acc = rules.accepted(_read(d, "feed_messages"))
     want = [(r.partition, r.offset, r.job_link,
-             *[ref.text(r.fields.get(c)) for c in POSTING_FIELDS],
-             tuple(sorted((k, ref.text(v)) for k, v in r.fields.items()
+             *[rules.text(r.fields.get(c)) for c in POSTING_FIELDS],
+             tuple(sorted((k, rules.text(v)) for k, v in r.fields.items()
                           if k not in POSTING_FIELDS and k != "job_link" and v is not None)))
             for r in acc.itertuples()]
     got = [(r["partition"], r["offset"], r["job_link"], *[r[c] for c in POSTING_FIELDS],
@@ -61,15 +61,15 @@ def test_parse_feed_keys_and_extra(spark, request, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_latest_postings(spark, request, dataset):
     d = request.getfixturevalue(dataset)
-    want = ref.store_rows(ref.merged_store(_read(d, "feed_messages")))
+    want = rules.store_rows(rules.merged_store(_read(d, "feed_messages")))
     got = _store_rows_spark(feed_jobs.latest_postings(spark, d))
     assert same_multiset(got, want), diff(got, want)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_upsert_and_stream_ingest_agree_with_reference(spark, request, dataset):
+def test_upsert_and_stream_ingest_agree_with_plain_python(spark, request, dataset):
     d = request.getfixturevalue(dataset)
-    want = ref.store_rows(ref.merged_store(_read(d, "feed_messages"), _read(d, "posting_store")))
+    want = rules.store_rows(rules.merged_store(_read(d, "feed_messages"), _read(d, "posting_store")))
     batch = _store_rows_spark(feed_jobs.upsert_posting_store(spark, d))
     assert same_multiset(batch, want), diff(batch, want)
     streamed = _store_rows_spark(stream_jobs.ingest_live_feed(spark, d))
@@ -81,8 +81,8 @@ def test_current_postings_and_live_heat_map(spark, request, dataset):
     import duckdb
 
     d = request.getfixturevalue(dataset)
-    state = ref.merged_store(_read(d, "feed_messages"), _read(d, "posting_store"))
-    current = ref.current_postings(_read(d, "job_postings"), state)
+    state = rules.merged_store(_read(d, "feed_messages"), _read(d, "posting_store"))
+    current = rules.current_postings(_read(d, "job_postings"), state)
     want = [tuple(None if pd.isna(x) else x for x in r) for r in current.itertuples(index=False)]
     got = rows_of_spark(feed_jobs.current_postings(spark, d))
     assert same_multiset(got, want), diff(got, want)
@@ -101,13 +101,13 @@ def test_current_postings_and_live_heat_map(spark, request, dataset):
 def test_key_mismatch_and_audits(spark, request, dataset):
     d = request.getfixturevalue(dataset)
     feed = _read(d, "feed_messages")
-    acc = ref.accepted(feed)
+    acc = rules.accepted(feed)
     want = [(r.partition, r.offset, None if pd.isna(r.key) else r.key, r.job_link)
             for r in acc.itertuples() if pd.isna(r.key) or r.key != r.job_link]
     got = rows_of_spark(feed_jobs.feed_key_mismatch(spark, d))
     assert same_multiset(got, want), diff(got, want)
 
-    j = ref.judged(feed)
+    j = rules.classified_records(feed)
     audit = []
     for p, g in feed.groupby("partition"):
         per = g.groupby("offset").size()
@@ -125,7 +125,7 @@ def test_key_mismatch_and_audits(spark, request, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_volume_by_hour_stream(spark, request, dataset):
     d = request.getfixturevalue(dataset)
-    j = ref.judged(_read(d, "feed_messages"))
+    j = rules.classified_records(_read(d, "feed_messages"))
     j["hour"] = j["timestamp"].dt.tz_convert("UTC").dt.floor("h").dt.tz_localize(None)
     want = [(h.to_pydatetime(), len(g), int(g.reason.isna().sum()), int(g.reason.notna().sum()))
             for h, g in j.groupby("hour")]
@@ -136,7 +136,7 @@ def test_volume_by_hour_stream(spark, request, dataset):
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_daily_activity_and_drift(spark, request, dataset):
     d = request.getfixturevalue(dataset)
-    acc = ref.accepted(_read(d, "feed_messages"))
+    acc = rules.accepted(_read(d, "feed_messages"))
     acc["day"] = acc["timestamp"].dt.tz_convert("UTC").dt.date
     firsts = acc.sort_values(["offset", "partition"]).drop_duplicates("job_link")
     new = firsts.groupby("day").size()

@@ -15,7 +15,7 @@ from jobscope.operators.geo import COUNTRY_FEATURES_SQL
 from jobscope.operators.skills import SKILL_COOCCURRENCE_SQL, SKILL_MENTIONS_NORMALIZED_SQL, TOP_SKILLS_BY_LEVEL_SQL
 from jobscope.plans import batch_jobs, feed_jobs, stream_jobs, summaries
 from jobscope.schemas import POSTING_COLUMNS, POSTING_FIELDS
-from tests import feed_reference as ref
+from tests import feed_rules as rules
 from tests.conftest import diff, duck, rows_of_spark, same_multiset
 
 DATASETS = ["sf_small", "odd_dir"]
@@ -35,7 +35,7 @@ def test_publish_feed_round_trip(spark, request, dataset):
     got = sorted(json.dumps(json.loads(m["value"]), sort_keys=True) for m in messages)
     assert got == want
     assert all(m["key"] == json.loads(m["value"])["job_link"] for m in messages)
-    assert all(ref.reason(m["value"]) is None for m in messages)
+    assert all(rules.reason(m["value"]) is None for m in messages)
 
 
 def test_build_all_summaries_counts_and_rerun(spark, sf_small):
@@ -118,8 +118,8 @@ def test_skill_families_match_union_find(spark, request, dataset):
 def test_live_features_and_changes(spark, request, dataset):
     d = request.getfixturevalue(dataset)
     feed, store, postings = _read(d, "feed_messages"), _read(d, "posting_store"), _read(d, "job_postings")
-    state = ref.merged_store(feed, store)
-    current = ref.current_postings(postings, state)
+    state = rules.merged_store(feed, store)
+    current = rules.current_postings(postings, state)
     con = duckdb.connect()
     con.register("job_postings", current)
     for sql, job in [(COUNTRY_FEATURES_SQL.replace("is_being_worked = 't'", "is_being_worked IN ('t', 'true')"),
@@ -131,7 +131,7 @@ def test_live_features_and_changes(spark, request, dataset):
         got = rows_of_spark(job(spark, d))
         assert same_multiset(got, want), diff(got, want)
 
-    acc = ref.accepted(feed)
+    acc = rules.accepted(feed)
     batch_links, store_links = set(postings.job_link), set(store.job_link)
     want = []
     for link, g in acc.groupby("job_link"):
