@@ -14,13 +14,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     Rounds of min-label propagation along the edges, each followed by a
     pointer-jumping step (a vertex adopts its label's label), so labels travel
     a doubling distance per round. Each round is an aggregation and two joins
-    keyed by vertex; the labels are checkpointed to the session's checkpoint
-    directory every round to cut the lineage. The loop ends when a round
+    keyed by vertex; the edges are checkpointed once and the labels every
+    round to the session's checkpoint directory, which cuts the lineage. The loop ends when a round
     changes no label, which the driver learns from a single count.
 
     ``vertices`` has column ``v``; ``edges`` has columns ``src`` and ``dst``.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    # Both directions of every edge, written once so that rounds do not recompute the edges.
+    both = (edges.select("src", "dst")
+            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .checkpoint())
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
     for _ in range(max_rounds):
         spread = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
