@@ -24,17 +24,22 @@ def _kafka_records(df: DataFrame) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, source: str, fmt: str = "parquet", starting_offsets: str = "earliest",
-              max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, options: dict | None = None,
+              max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The feed as a streaming DataFrame of (key, value, topic, partition, offset, timestamp).
 
     With ``fmt='kafka'``, ``source`` is the topic and ``options`` carry the
-    ``kafka.bootstrap.servers`` setting; otherwise ``source`` is a folder, glob
-    or file of records in the table shape, read with the fixed feed schema.
+    ``kafka.bootstrap.servers`` setting; ``max_offsets_per_trigger`` bounds a
+    micro-batch, which bounds the keys one refresh of the live views touches.
+    Otherwise ``source`` is a folder, glob or file of records in the table
+    shape, read with the fixed feed schema, ``max_files_per_trigger`` files at a time.
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("subscribe", source)
-                  .option("startingOffsets", starting_offsets).options(**(options or {})))
-        return _kafka_records(reader.load())
+                  .option("startingOffsets", starting_offsets).option("failOnDataLoss", "true"))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return _kafka_records(reader.options(**(options or {})).load())
     reader = spark.readStream.schema(FEED_SCHEMA).format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
