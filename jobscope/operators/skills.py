@@ -1,10 +1,10 @@
 """What the jobs ask for: skill mentions, per-level counts, rankings, shares and co-occurrence.
 
 Mentions are the verbatim comma-separated pieces of a skills list. Counting
-skills per posting attribute joins postings to their lists on job_link and
-explodes the list after the join, so the shuffle carries one row per list
-rather than one per mention; the count per (attribute, skill) is then combined
-map-side before its own shuffle.
+skills per posting attribute reduces postings and lists per job_link, joins
+them and explodes the list after the join, so the shuffle carries one row per
+distinct list rather than one per mention; the count per (attribute, skill)
+is then combined map-side before its own shuffle.
 """
 
 from __future__ import annotations
@@ -48,19 +48,30 @@ def posting_skills(postings: DataFrame, skills: DataFrame,
 def mention_counts(postings: DataFrame, skills: DataFrame, by: str) -> DataFrame:
     """Mentions per (``by``, skill) over postings rows where ``by`` is present.
 
-    Repeated postings rows and repeated skills rows each multiply, as the
-    pairing is a plain inner join on job_link.
+    Repeated postings rows and repeated skills rows each multiply, as in a
+    plain inner join on job_link. Both sides are first reduced per job_link:
+    postings to (job_link, value, rows) and skills to (job_link, list, rows),
+    each combined map-side. A link repeated on a large share of rows then
+    joins as a handful of weighted rows instead of a product of copies, and
+    the count of pairs is the sum of the products of the weights.
     """
-    left = postings.filter(F.col(by).isNotNull()).select("job_link", by)
-    return (posting_skills(left, skills, columns=("job_link", by))
-            .groupBy(by, "skill").agg(F.count(F.lit(1)).alias("skill_count")))
+    left = (postings.filter(F.col(by).isNotNull()).groupBy("job_link", by)
+            .agg(F.count(F.lit(1)).alias("_rows")))
+    lists = (skills.filter(F.col("job_skills").isNotNull()).groupBy("job_link", "job_skills")
+             .agg(F.count(F.lit(1)).alias("_lists")))
+    return (left.join(lists, "job_link")
+            .select(by, (F.col("_rows") * F.col("_lists")).alias("_w"),
+                    F.explode(split_skills("job_skills")).alias("skill"))
+            .groupBy(by, "skill").agg(F.sum("_w").alias("skill_count")))
 
 
 def skill_counts_from_mentions(postings: DataFrame, mentions: DataFrame, by: str = "job_level") -> DataFrame:
-    """Mentions per (``by``, skill) from an already exploded mentions table."""
-    left = postings.filter(F.col(by).isNotNull()).select("job_link", by)
-    return (left.join(mentions, "job_link", "inner")
-            .groupBy(by, "skill").agg(F.count(F.lit(1)).alias("skill_count")))
+    """Mentions per (``by``, skill) from an already exploded mentions table, reduced per job_link first."""
+    left = (postings.filter(F.col(by).isNotNull()).groupBy("job_link", by)
+            .agg(F.count(F.lit(1)).alias("_rows")))
+    per_link = mentions.groupBy("job_link", "skill").agg(F.count(F.lit(1)).alias("_mentions"))
+    return (left.join(per_link, "job_link")
+            .groupBy(by, "skill").agg(F.sum(F.col("_rows") * F.col("_mentions")).alias("skill_count")))
 
 
 def with_table_id(counts: DataFrame) -> DataFrame:

@@ -139,3 +139,24 @@ def test_lookup_statuses(spark, postings):
     shown = {(r[0], r[1]): r[2] for r in reports.location_report(heat_map).collect()}
     assert shown[("Austin, TX", "avg_duration_days")] == "6.33"
     assert shown[("Remote, UK", "unique_companies")] == "0"
+
+
+def test_skill_counts_with_a_hot_link(spark):
+    # Made-up skew: one link holds a third of the postings rows and of the skills rows.
+    postings = [_posting("hot", None, "t", "Acme", "X", None, None, "US", "Senior" if i % 2 else "Associate", None)
+                for i in range(30)]
+    postings += [_posting(f"p{i}", None, "t", "Acme", "X", None, None, "US", "Senior", None) for i in range(60)]
+    lists = [("hot", "SQL,Go" if i % 3 else "SQL") for i in range(20)] + [(f"p{i}", "Go, SQL") for i in range(40)]
+    p = spark.createDataFrame(postings, POSTINGS_SCHEMA)
+    s = spark.createDataFrame(lists, SKILLS_SCHEMA)
+    got = {(r[0], r[1]): r[2] for r in skills.mention_counts(p, s, "job_level").collect()}
+    want: dict = {}
+    for row in postings:
+        for link, lst in lists:
+            if link == row[0]:
+                for piece in lst.split(","):
+                    key = (row[12], piece)
+                    want[key] = want.get(key, 0) + 1
+    assert got == want
+    mentions = skills.explode_skills(s)
+    assert {(r[0], r[1]): r[2] for r in skills.skill_counts_from_mentions(p, mentions).collect()} == want
