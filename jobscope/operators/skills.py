@@ -45,24 +45,32 @@ def posting_skills(postings: DataFrame, skills: DataFrame,
             .select(*columns, F.explode(split_skills("job_skills")).alias("skill")))
 
 
-def mention_counts(postings: DataFrame, skills: DataFrame, by: str) -> DataFrame:
-    """Mentions per (``by``, skill) over postings rows where ``by`` is present.
-
-    Repeated postings rows and repeated skills rows each multiply, as in a
-    plain inner join on job_link. Both sides are first reduced per job_link:
-    postings to (job_link, value, rows) and skills to (job_link, list, rows),
-    each combined map-side. A link repeated on a large share of rows then
-    joins as a handful of weighted rows instead of a product of copies, and
-    the count of pairs is the sum of the products of the weights.
+def weighted_mentions(postings: DataFrame, skills: DataFrame, by: str) -> DataFrame:
+    """(``by``, skill, weight): mentions paired with postings rows, repeats folded into the weight.
+
+    Both sides are first reduced per job_link: postings to (job_link, value,
+    rows) and skills to (job_link, list, rows), each combined map-side. A link
+    repeated on a large share of rows then joins as a handful of weighted rows
+    instead of a product of copies; the weight of a row is the number of
+    (postings row, mention) pairs it stands for.
     """
     left = (postings.filter(F.col(by).isNotNull()).groupBy("job_link", by)
             .agg(F.count(F.lit(1)).alias("_rows")))
     lists = (skills.filter(F.col("job_skills").isNotNull()).groupBy("job_link", "job_skills")
              .agg(F.count(F.lit(1)).alias("_lists")))
     return (left.join(lists, "job_link")
-            .select(by, (F.col("_rows") * F.col("_lists")).alias("_w"),
-                    F.explode(split_skills("job_skills")).alias("skill"))
-            .groupBy(by, "skill").agg(F.sum("_w").alias("skill_count")))
+            .select(by, F.explode(split_skills("job_skills")).alias("skill"),
+                    (F.col("_rows") * F.col("_lists")).alias("weight")))
+
+
+def mention_counts(postings: DataFrame, skills: DataFrame, by: str) -> DataFrame:
+    """Mentions per (``by``, skill) over postings rows where ``by`` is present.
+
+    Repeated postings rows and repeated skills rows each multiply, as in a
+    plain inner join on job_link.
+    """
+    return (weighted_mentions(postings, skills, by)
+            .groupBy(by, "skill").agg(F.sum("weight").alias("skill_count")))
 
 
 def skill_counts_from_mentions(postings: DataFrame, mentions: DataFrame, by: str = "job_level") -> DataFrame:
