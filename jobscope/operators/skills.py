@@ -1,10 +1,10 @@
 """What the jobs ask for: skill mentions, per-level counts, rankings, shares and co-occurrence.
 
 Mentions are the verbatim comma-separated pieces of a skills list. Counting
-skills per posting attribute reduces postings and lists per job_link, joins
-them and explodes the list after the join, so the shuffle carries one row per
-distinct list rather than one per mention; the count per (attribute, skill)
-is then combined map-side before its own shuffle.
+skills per posting attribute reduces postings per job_link, joins them to the
+lists and explodes a list after the join, so the shuffle carries one row per
+list rather than one per mention; the count per (attribute, skill) is then
+combined map-side before its own shuffle.
 """
 
 from __future__ import annotations
@@ -46,21 +46,21 @@ def posting_skills(postings: DataFrame, skills: DataFrame,
 
 
 def weighted_mentions(postings: DataFrame, skills: DataFrame, by: str) -> DataFrame:
-    """(``by``, skill, weight): mentions paired with postings rows, repeats folded into the weight.
-
-    Both sides are first reduced per job_link: postings to (job_link, value,
-    rows) and skills to (job_link, list, rows), each combined map-side. A link
-    repeated on a large share of rows then joins as a handful of weighted rows
-    instead of a product of copies; the weight of a row is the number of
-    (postings row, mention) pairs it stands for.
+    """(``by``, skill, weight): mentions paired with postings rows, repeated postings folded into the weight.
+
+    Postings are first reduced to (job_link, value, rows), combined map-side,
+    so a link repeated on a large share of the postings joins each of its
+    skill lists once per distinct value instead of once per copy: the join
+    output grows with the lists, not with their product with the copies. The
+    lists themselves are shuffled once, for the join, and a partition skewed
+    by a hot link is split by adaptive execution. The weight of a row is the
+    number of (postings row, mention) pairs it stands for.
     """
     left = (postings.filter(F.col(by).isNotNull()).groupBy("job_link", by)
-            .agg(F.count(F.lit(1)).alias("_rows")))
-    lists = (skills.filter(F.col("job_skills").isNotNull()).groupBy("job_link", "job_skills")
-             .agg(F.count(F.lit(1)).alias("_lists")))
+            .agg(F.count(F.lit(1)).alias("weight")))
+    lists = skills.filter(F.col("job_skills").isNotNull()).select("job_link", "job_skills")
     return (left.join(lists, "job_link")
-            .select(by, F.explode(split_skills("job_skills")).alias("skill"),
-                    (F.col("_rows") * F.col("_lists")).alias("weight")))
+            .select(by, F.explode(split_skills("job_skills")).alias("skill"), "weight"))
 
 
 def mention_counts(postings: DataFrame, skills: DataFrame, by: str) -> DataFrame:
@@ -74,12 +74,11 @@ def mention_counts(postings: DataFrame, skills: DataFrame, by: str) -> DataFrame
 
 
 def skill_counts_from_mentions(postings: DataFrame, mentions: DataFrame, by: str = "job_level") -> DataFrame:
-    """Mentions per (``by``, skill) from an already exploded mentions table, reduced per job_link first."""
+    """Mentions per (``by``, skill) from an already exploded mentions table; postings reduced per link first."""
     left = (postings.filter(F.col(by).isNotNull()).groupBy("job_link", by)
             .agg(F.count(F.lit(1)).alias("_rows")))
-    per_link = mentions.groupBy("job_link", "skill").agg(F.count(F.lit(1)).alias("_mentions"))
-    return (left.join(per_link, "job_link")
-            .groupBy(by, "skill").agg(F.sum(F.col("_rows") * F.col("_mentions")).alias("skill_count")))
+    return (left.join(mentions.select("job_link", "skill"), "job_link")
+            .groupBy(by, "skill").agg(F.sum("_rows").alias("skill_count")))
 
 
 def with_table_id(counts: DataFrame) -> DataFrame:
