@@ -130,6 +130,11 @@ def quarantine(feed: DataFrame) -> DataFrame:
     return rejected(classified_records(feed))
 
 
+def rejected_messages(feed: DataFrame) -> DataFrame:
+    """The rejected records of a feed table with their reasons (the quarantine)."""
+    return quarantine(feed)
+
+
 def replay_feed(feed: DataFrame) -> DataFrame:
     """The whole feed as a table of distinct records, values unparsed."""
     return distinct_records(feed).select("partition", "offset", "key", "value", "timestamp")

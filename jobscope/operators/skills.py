@@ -16,12 +16,15 @@ from jobscope.functions import split_skills
 from jobscope.operators.topk import top_k, top_k_per_group
 
 
-def explode_skills(skills: DataFrame) -> DataFrame:
+def explode_skills(skills: DataFrame, normalize: bool = False) -> DataFrame:
     """One (job_link, skill) row per comma-separated piece, exactly as written.
 
     A NULL list gives no row, '' gives one empty skill, and a trailing comma an
-    empty last skill.
+    empty last skill. With ``normalize=True`` the pieces are cleaned instead
+    (see :func:`normalized_mentions`).
     """
+    if normalize:
+        return normalized_mentions(skills)
     return (skills.filter(F.col("job_skills").isNotNull())
             .select("job_link", F.explode(split_skills("job_skills")).alias("skill")))
 
@@ -81,6 +84,16 @@ def skill_counts_from_mentions(postings: DataFrame, mentions: DataFrame, by: str
             .groupBy(by, "skill").agg(F.sum("_rows").alias("skill_count")))
 
 
+def skill_counts(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Skill mentions per (job_level, skill) with ``table_id``: the full count table."""
+    return with_table_id(mention_counts(postings, skills, "job_level"))
+
+
+def top_skills_by_level(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most mentioned skills of every job level from a count table."""
+    return top_skills(counts, "job_level", k)
+
+
 def with_table_id(counts: DataFrame) -> DataFrame:
     """Add ``table_id`` = level, '_' and skill, in the published column order."""
     return counts.select(F.concat("job_level", F.lit("_"), "skill").alias("table_id"),
