@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions import avg_as_float, duration_days, is_open, leading_date
+from jobscope.operators.skills import normalized_mentions
 
 MONTH_COLUMNS = [f"avg_duration_{calendar.month_abbr[m].lower()}" for m in range(1, 13)]
 
@@ -89,3 +90,35 @@ DURATION_BY_LEVEL_SQL = (
     "CAST(avg(dur) AS FLOAT) AS avg_duration_days, min(dur) AS min_duration_days, "
     "max(dur) AS max_duration_days FROM p GROUP BY job_level"
 )
+
+
+def skill_trends(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Per month first seen and cleaned skill: distinct postings listing it and its share of the month.
+
+    A posting counts in the month of its earliest valid first-seen date. Both
+    sides are reduced per job_link before the join, so a link on many rows
+    joins once.
+    """
+    firsts = (postings.select("job_link", leading_date("first_seen").alias("d"))
+              .filter(F.col("d").isNotNull())
+              .groupBy("job_link").agg(F.min("d").alias("d"))
+              .select("job_link", F.year("d").alias("year"), F.month("d").alias("month")))
+    month_sizes = firsts.groupBy("year", "month").agg(F.count(F.lit(1)).alias("month_postings"))
+    listed = (firsts.join(normalized_mentions(skills), "job_link")
+              .groupBy("year", "month", "skill").agg(F.count(F.lit(1)).alias("postings")))
+    return (listed.join(month_sizes, ["year", "month"])
+            .select("year", "month", "skill", "postings", "month_postings",
+                    (F.col("postings") / F.col("month_postings")).alias("share")))
+
+
+SKILL_TRENDS_SQL = (
+    "WITH f AS (SELECT job_link, min(" + _FS + ") AS d FROM job_postings WHERE " + _FS + " IS NOT NULL "
+    "GROUP BY job_link), m AS (SELECT DISTINCT job_link, skill FROM (SELECT job_link, lower(trim(piece, ' ')) AS skill "
+    "FROM (SELECT job_link, unnest(string_split(job_skills, ',')) AS piece FROM job_skills "
+    "WHERE job_skills IS NOT NULL)) WHERE skill <> ''), "
+    "sizes AS (SELECT year(d) AS year, month(d) AS month, count(*) AS month_postings FROM f GROUP BY 1, 2) "
+    "SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, skill, "
+    "CAST(count(*) AS BIGINT) AS postings, CAST(any_value(s.month_postings) AS BIGINT) AS month_postings, "
+    "count(*) / any_value(s.month_postings) AS share "
+    "FROM f JOIN m USING (job_link) JOIN sizes s ON s.year = year(d) AND s.month = month(d) GROUP BY 1, 2, 3"
+)

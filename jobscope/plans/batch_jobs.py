@@ -191,6 +191,11 @@ def skill_graph_components(spark: SparkSession, data_dir: str, min_postings: int
     return graph.skill_graph_components(inputs.skills(spark, data_dir), min_postings)
 
 
+def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month first seen and cleaned skill: postings listing it and its share of the month's postings."""
+    return trends.skill_trends(inputs.postings(spark, data_dir), inputs.skills(spark, data_dir))
+
+
 # Data quality.
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
