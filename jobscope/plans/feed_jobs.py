@@ -72,8 +72,8 @@ def upsert_posting_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    live = store_ops.upsert_posting_store(inputs.store(spark, data_dir), inputs.feed(spark, data_dir))
-    return store_ops.current_postings(inputs.postings(spark, data_dir), live)
+    # The live store is written once and read by both branches of the overlay.
+    return store_ops.current_postings(inputs.postings(spark, data_dir), upsert_posting_store(spark, data_dir))
 
 
 def current_postings(spark: SparkSession, data_dir: str) -> DataFrame:
