@@ -3,8 +3,9 @@
 Each event is identified by ``event_id`` and counts once however often it is
 delivered (state store de-duplication, as for the feed). Valid events are
 appended per micro-batch; invalid ones go to a rejects folder with a reason.
-Per-posting counts of likes and skips are kept as a part table corrected by
-each batch's new events, so a refresh reads only that batch.
+Each batch also appends its per-posting counts of likes and skips, so a batch
+writes work proportional to its own events; the running totals are the sum of
+these deltas, aggregated when read.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from jobscope.sources.fs import latest_batch_dir
-from jobscope.streaming.live_views import Part, apply_delta, contributions, latest_before
+from jobscope.streaming.live_views import Part, contributions
 
 FEEDBACK_SCHEMA = StructType([
     StructField("event_id", LongType(), True),
@@ -65,11 +66,8 @@ def write_feedback_batch(batch: DataFrame, batch_id: int, root: str) -> None:
         classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
         valid = classified.filter(F.col("reason").isNull()).drop("reason")
         valid.write.mode("overwrite").parquet(f"{root}/events/batch_id={batch_id}")
-        part = posting_feedback_part()
-        delta = contributions(spark.read.parquet(f"{root}/events/batch_id={batch_id}"), part)
-        previous = latest_before(spark, f"{root}/counts", batch_id)
-        counts = apply_delta(spark.read.parquet(previous), delta, part) if previous else delta
-        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+        delta = contributions(spark.read.parquet(f"{root}/events/batch_id={batch_id}"), posting_feedback_part())
+        delta.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
     finally:
         classified.unpersist()
 
@@ -83,9 +81,9 @@ def start_feedback_capture(events: DataFrame, root: str, trigger: dict | None =
 
 
 def posting_feedback(spark: SparkSession, root: str) -> DataFrame | None:
-    """Likes, skips and like rate per posting as of the last completed batch."""
-    last = latest_batch_dir(spark, f"{root}/counts")
-    if last is None:
+    """Likes, skips and like rate per posting: the per-batch counts summed, combined map-side."""
+    if latest_batch_dir(spark, f"{root}/counts") is None:
         return None
-    return spark.read.parquet(last).select(
-        "job_link", "likes", "skips", (F.col("likes") / F.col("n")).alias("like_rate"))
+    totals = (spark.read.parquet(f"{root}/counts").groupBy("job_link")
+              .agg(F.sum("n").alias("n"), F.sum("likes").alias("likes"), F.sum("skips").alias("skips")))
+    return totals.select("job_link", "likes", "skips", (F.col("likes") / F.col("n")).alias("like_rate"))
