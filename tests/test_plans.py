@@ -58,3 +58,22 @@ def test_aggregations_combine_map_side(tables):
     plan = _plan(geo.location_stats(tables["postings"]))
     assert plan.count("Exchange") == 2
     assert "partial_count" in plan and "partial_mode" in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, tables):
+    def run(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        p, s, f = (tables[k].repartition(partitions) for k in ["postings", "skills", "feed"])
+        out = {
+            "heat": geo.location_stats(p),
+            "top": skills.top_skills(skills.mention_counts(p, s, "job_level"), "job_level"),
+            "latest": feed.latest_postings(f).drop("extra"),
+            "mix": companies.company_level_mix(companies.company_counts(p)),
+        }
+        return {k: sorted(map(tuple, v.collect()), key=repr) for k, v in out.items()}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert run(1) == run(7)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
