@@ -23,13 +23,38 @@ DEFAULT_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, minimum: int = 8) -> dict:
+    """Shuffle and scan sizes for an input of ``input_bytes``.
+
+    The first shuffle of a job starts with about one partition per
+    ``partition_bytes`` of input (so a task's share fits in executor memory
+    with room to spill), and adaptive execution coalesces small ones and
+    splits skewed ones from there. Scans read splits of the same size.
+    """
+    partitions = max(minimum, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
+
+
 def build_session(app: str = "jobscope", master: str | None = None,
-                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and the RocksDB state store."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """A session with adaptive execution, UTC time and the RocksDB state store.
+
+    ``input_bytes`` sizes shuffles and scans for the data at hand (see
+    :func:`sizing_conf`); ``shuffle_partitions`` sets the partition count directly.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
+    if input_bytes:
+        settings.update(sizing_conf(input_bytes))
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
