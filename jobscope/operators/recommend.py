@@ -42,10 +42,9 @@ def recommend_postings(postings: DataFrame, skills: DataFrame, k: int = 10,
                   .groupBy(*SEGMENT, "job_link")
                   .agg(F.max("job_title").alias("job_title"), F.max("company").alias("company"),
                        F.max(leading_date("last_processed_time")).alias("last_processed_date")))
-    scored = (candidates.join(mentions, "job_link").join(demand, [*SEGMENT, "skill"])
-              .groupBy(*SEGMENT, "job_link")
+    ranked = (candidates.join(mentions, "job_link").join(demand, [*SEGMENT, "skill"])
+              .groupBy(*SEGMENT, "job_link", "job_title", "company", "last_processed_date")
               .agg(F.sum("weight").alias("score"), F.count(F.lit(1)).alias("matched_skills")))
-    ranked = scored.join(candidates, [*SEGMENT, "job_link"])
     order = [F.desc("score"), F.desc_nulls_last("last_processed_date"), F.asc("job_link")]
     top = top_k_per_group(ranked, SEGMENT, order, k)
     return top.select(*SEGMENT, "job_link", "job_title", "company", "score", "matched_skills",
