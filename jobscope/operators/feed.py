@@ -102,16 +102,18 @@ def posting_cells(feed: DataFrame) -> DataFrame:
     return cells.select("partition", "offset", "job_link", "field", "value")
 
 
-def merge_cells(cells: DataFrame) -> DataFrame:
-    """Per job_link, the latest value of every field: the live-store view of a cell log.
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """Per (job_link, kind, field), the value with the greatest ``seq``, and that ``seq``.
 
-    Stage one keeps, per (job_link, kind, field), the value with the greatest
-    ``seq``; it is a plain aggregation, so a very hot key is combined map-side
-    and split over its fields. Stage two turns the few cells left per key into
-    the 13 posting columns and the ``extra`` map.
+    A plain aggregation: a very hot key is combined map-side and split over
+    its fields. Its output is itself a cell log, the compacted form of its input.
     """
-    latest = (cells.groupBy("job_link", "kind", "field")
-              .agg(F.max_by("value", "seq").alias("value")))
+    return (cells.groupBy("job_link", "kind", "field")
+            .agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq")))
+
+
+def cells_to_rows(latest: DataFrame) -> DataFrame:
+    """The few cells left per key as the 13 posting columns and the ``extra`` map."""
     posting = [F.max(F.when((F.col("kind") == POSTING_FIELD) & (F.col("field") == c), F.col("value"))).alias(c)
                for c in POSTING_FIELDS]
     extra = F.map_from_entries(F.collect_list(
@@ -119,6 +121,11 @@ def merge_cells(cells: DataFrame) -> DataFrame:
     return latest.groupBy("job_link").agg(*posting, extra.alias("extra"))
 
 
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Per job_link, the latest value of every field: the live-store view of a cell log."""
+    return cells_to_rows(latest_cells(cells))
+
+
 def latest_postings(feed: DataFrame) -> DataFrame:
     """Per job_link of the feed alone, the latest non-null value of every field."""
     acc = accepted(classified_records(feed))

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.functions import duration_days, has_location, is_remote
-from jobscope.operators.store import current_postings, upsert_cells
+from jobscope.operators.store import current_postings
 from jobscope.sources.fs import child_dirs
 from jobscope.sources.tables import publish_summary
+from jobscope.streaming.ingest import IngestLayout, live_store
 
 
 @dataclass(frozen=True)
@@ -120,34 +121,32 @@ def _write_part(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
 
 
 def refresh_after_batch(spark: SparkSession, summary: DeltaSummary, view_dir: str, batch_id: int,
-                        postings: DataFrame, store: DataFrame, cell_log: str) -> DataFrame:
+                        postings: DataFrame, store: DataFrame, layout: IngestLayout) -> DataFrame:
     """Bring a summary up to date with micro-batch ``batch_id`` and publish it to ``view_dir/batch_id=N``.
 
     The parts of the last earlier batch are read back and corrected with the
-    rows of the keys this batch touched. Without earlier parts (the first
-    batch, or a new view on an existing ingest) they are computed once in full.
+    rows of the keys this batch touched, as they were before it and as they
+    are after it; the live store of those keys is read from the latest
+    snapshot and the cells after it. Without earlier parts (the first batch,
+    or a new view on an existing ingest) the parts are computed once in full.
     Re-running a batch rewrites its own folders from the same earlier parts.
     """
-    cells = spark.read.parquet(cell_log)
-    upto = cells.filter(F.col("batch_id") <= batch_id).drop("batch_id")
     previous = {name: latest_before(spark, f"{view_dir}/parts/{name}", batch_id) for name in summary.parts}
     part_dir = {name: f"{view_dir}/parts/{name}/batch_id={batch_id}" for name in summary.parts}
     cached = []
     try:
         if any(p is None for p in previous.values()):
-            rows = current_postings(postings, upsert_cells(store, upto)).persist()
+            rows = current_postings(postings, live_store(spark, store, layout, batch_id)).persist()
             cached.append(rows)
             parts = {name: _write_part(spark, contributions(rows, part), part_dir[name])
                      for name, part in summary.parts.items()}
         else:
-            touched = cells.filter(F.col("batch_id") == batch_id).select("job_link").distinct()
-            earlier = cells.filter(F.col("batch_id") < batch_id).drop("batch_id").join(touched, "job_link", "left_semi")
-            mine = upto.join(touched, "job_link", "left_semi")
-            store_t = store.join(touched, "job_link", "left_semi")
+            touched = (spark.read.parquet(f"{layout.cells}/batch_id={batch_id}")
+                       .select("job_link").distinct())
             postings_t = postings.join(touched, "job_link", "left_semi")
             # Both hold only the rows of the touched keys and are read once per part.
-            before = current_postings(postings_t, upsert_cells(store_t, earlier)).persist()
-            after = current_postings(postings_t, upsert_cells(store_t, mine)).persist()
+            before = current_postings(postings_t, live_store(spark, store, layout, batch_id - 1, touched)).persist()
+            after = current_postings(postings_t, live_store(spark, store, layout, batch_id, touched)).persist()
             cached += [before, after]
             parts = {}
             for name, part in summary.parts.items():
