@@ -35,6 +35,7 @@ def lookup_locations(heat_map: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _display() -> list:
+    """The five heat-map metrics as display text."""
     return [
         F.col("job_count").cast("string").alias("job_count"),
         format_two_decimals("avg_duration_days").alias("avg_duration_days"),
@@ -63,7 +64,7 @@ def yearly_report(year_features: DataFrame) -> DataFrame:
     """One (year, month, avg_duration_days) row per month of every year row, empty months kept."""
     months = F.array(*[F.struct(F.lit(m).alias("month"), F.col(c).alias("avg_duration_days"))
                        for m, c in zip(range(1, 13), MONTH_COLUMNS)])
-    return (year_features.select("year", F.inline(months)))
+    return year_features.select("year", F.inline(months))
 
 
 def location_request_reports(heat_map: DataFrame, requests: DataFrame) -> DataFrame:

@@ -251,17 +251,18 @@ def approx_distinct_skills_per_level(spark: SparkSession, data_dir: str) -> Data
 
 def location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location request answered from the heat map, with a status."""
-    return reports.lookup_locations(location_heat_map(spark, data_dir), inputs.requests(spark, data_dir))
+    return reports.lookup_locations(geo.location_stats(inputs.postings(spark, data_dir)),
+                                    inputs.requests(spark, data_dir))
 
 
 def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five labelled display values per location of the heat map."""
-    return reports.location_report(location_heat_map(spark, data_dir))
+    return reports.location_report(geo.location_stats(inputs.postings(spark, data_dir)))
 
 
 def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open jobs, all jobs and mean duration per city as labelled display values."""
-    return reports.city_report(city_features(spark, data_dir))
+    return reports.city_report(geo.city_stats(inputs.postings(spark, data_dir)))
 
 
 def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,4 +272,5 @@ def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request validated, looked up and rendered as display values."""
-    return reports.location_request_reports(location_heat_map(spark, data_dir), inputs.requests(spark, data_dir))
+    return reports.location_request_reports(geo.location_stats(inputs.postings(spark, data_dir)),
+                                            inputs.requests(spark, data_dir))
