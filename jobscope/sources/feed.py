@@ -58,9 +58,9 @@ def replay_feed_table(spark: SparkSession, source: str, fmt: str = "parquet",
 
 
 def write_feed(messages: DataFrame, sink: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Send (key, value) messages to a Kafka topic, or write them as record files to a folder."""
+    """Send (key, value) messages to a Kafka topic, or write them as record files to a new folder."""
     if fmt == "kafka":
         (messages.select("key", "value").write.format("kafka").option("topic", sink)
          .options(**(options or {})).save())
     else:
-        messages.write.mode("overwrite").format(fmt).save(sink)
+        messages.write.mode("errorifexists").format(fmt).save(sink)

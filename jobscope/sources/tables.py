@@ -62,31 +62,77 @@ def read_skills_csv(spark: SparkSession, path: str, escape: str = '"',
     return _read_csv(spark, path, SKILLS_SCHEMA, ["job_link", "job_skills"], escape, empty_as_null)
 
 
+def _next_version(spark: SparkSession, table_dir: str) -> str:
+    from jobscope.sources.fs import child_dirs
+
+    versions = [int(n[2:]) for n in child_dirs(spark, table_dir) if n.startswith("v=") and n[2:].isdigit()]
+    return f"{table_dir}/v={max(versions, default=0) + 1}"
+
+
+def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The current version of a versioned table: its newest completed ``v=N`` folder."""
+    current = latest_version(spark, table_dir)
+    if current is None:
+        raise FileNotFoundError(f"no completed version under {table_dir}")
+    return spark.read.format(fmt).load(current)
+
+
+def _write_new_version(df: DataFrame, table_dir: str, fmt: str, sort_cols: Sequence | None = None) -> DataFrame:
+    """Write ``df`` as the next version of the table and scan it back.
+
+    A new version is written beside the old ones, never over them: readers of
+    the previous version keep a consistent table, and nothing the job did not
+    write itself is removed. The newest completed version is the table.
+    """
+    spark = df.sparkSession
+    target = _next_version(spark, table_dir)
+    out = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols) if sort_cols else df
+    out.write.mode("errorifexists").format(fmt).save(target)
+    return spark.read.format(fmt).load(target)
+
+
 def load_columnar(df: DataFrame, path: str, fmt: str = "orc") -> DataFrame:
     """Replace the warehouse table at ``path`` with the rows of ``df``, unchanged.
 
-    Overwrite makes reruns safe. The returned frame scans the written table.
+    The rows become a new version of the table, so a rerun replaces the
+    content readers see. The returned frame scans the written version.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    return _write_new_version(df, path, fmt)
 
 
 def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Store a derived table, replacing any previous version, and scan it back."""
-    return load_columnar(df, path, fmt)
+    """Store a derived table as a new version, replacing the one readers see, and scan it back."""
+    return _write_new_version(df, path, fmt)
 
 
 def publish_summary(df: DataFrame, path: str, keys: Sequence[str],
                     order: Sequence | None = None, fmt: str = "parquet") -> DataFrame:
-    """Publish a keyed summary, replacing the previous one.
+    """Publish a keyed summary as the table's new version, replacing the previous one for readers.
 
     Rows are range-partitioned and sorted by the key (or by ``order``), so that
     a lookup by key reads only the files and row groups whose min/max cover it.
     """
     sort_cols = list(order) if order else [F.col(k) for k in keys]
-    (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
-       .write.mode("overwrite").format(fmt).save(path))
-    return df.sparkSession.read.format(fmt).load(path)
+    return _write_new_version(df, path, fmt, sort_cols)
+
+
+def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet", sort_cols: Sequence | None = None) -> None:
+    """Write one micro-batch's output to its own folder, once.
+
+    A batch run again after a restart produces the same rows, so a folder
+    already completed by an earlier attempt is kept as it is; an incomplete
+    one, left by an attempt of the same batch that failed, is replaced.
+    ``sort_cols`` range-partitions and sorts the rows as a published summary.
+    """
+    from jobscope.sources.fs import exists
+
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        # The rows still flow through, into the no-op sink: a stateful streaming
+        # stage upstream commits its state only once it has processed the whole batch.
+        df.write.format("noop").mode("overwrite").save()
+        return
+    out = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols) if sort_cols else df
+    out.write.mode("overwrite").format(fmt).save(path)
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -124,14 +170,10 @@ def merge_into_versioned(updates: DataFrame, table_dir: str, keys: Sequence[str]
     never over the files being read; rerunning with the same updates gives
     the same table.
     """
-    from jobscope.sources.fs import child_dirs
-
     spark = updates.sparkSession
     current = latest_version(spark, table_dir)
     merged = upsert_by_key(spark.read.parquet(current), updates, keys) if current else updates
-    versions = [int(n[2:]) for n in child_dirs(spark, table_dir) if n.startswith("v=")]
-    target = f"{table_dir}/v={max(versions, default=0) + 1}"
-    return publish_summary(merged, target, keys)
+    return publish_summary(merged, table_dir, keys)
 
 
 # DuckDB statements of the loads: the warehouse copies equal the exports row for row.

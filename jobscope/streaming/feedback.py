@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from jobscope.sources.fs import latest_batch_dir
+from jobscope.sources.tables import write_batch_once
 from jobscope.streaming.live_views import Part, contributions
 
 FEEDBACK_SCHEMA = StructType([
@@ -63,11 +64,11 @@ def write_feedback_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
     classified = batch.withColumn("reason", feedback_reason()).persist()
     try:
-        classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
+        write_batch_once(classified.filter(F.col("reason").isNotNull()), f"{root}/rejects/batch_id={batch_id}")
         valid = classified.filter(F.col("reason").isNull()).drop("reason")
-        valid.write.mode("overwrite").parquet(f"{root}/events/batch_id={batch_id}")
+        write_batch_once(valid, f"{root}/events/batch_id={batch_id}")
         delta = contributions(spark.read.parquet(f"{root}/events/batch_id={batch_id}"), posting_feedback_part())
-        delta.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
+        write_batch_once(delta, f"{root}/counts/batch_id={batch_id}")
     finally:
         classified.unpersist()
 

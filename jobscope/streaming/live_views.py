@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import duration_days, has_location, is_remote
 from jobscope.operators.store import current_postings
-from jobscope.sources.fs import child_dirs
-from jobscope.sources.tables import publish_summary
+from jobscope.sources.fs import child_dirs, exists
+from jobscope.sources.tables import write_batch_once
 from jobscope.streaming.ingest import IngestLayout, live_store
 
 
@@ -110,13 +110,14 @@ def company_level_summary() -> DeltaSummary:
 
 def latest_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
     """The ``batch_id=M`` folder under ``path`` with the largest M below ``batch_id``."""
-    ids = [int(n.split("=", 1)[1]) for n in child_dirs(spark, path) if n.startswith("batch_id=")]
+    ids = [int(n.split("=", 1)[1]) for n in child_dirs(spark, path)
+           if n.startswith("batch_id=") and exists(spark, f"{path}/{n}/_SUCCESS")]
     earlier = [i for i in ids if i < batch_id]
     return f"{path}/batch_id={max(earlier)}" if earlier else None
 
 
 def _write_part(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(target)
+    write_batch_once(df, target)
     return spark.read.parquet(target)
 
 
@@ -154,7 +155,9 @@ def refresh_after_batch(spark: SparkSession, summary: DeltaSummary, view_dir: st
                 delta = delta.groupBy(*part.keys).agg(*[F.sum(v).alias(v) for v in part.values])
                 parts[name] = _write_part(spark, apply_delta(spark.read.parquet(previous[name]), delta, part),
                                           part_dir[name])
-        return publish_summary(summary.finalize(parts), f"{view_dir}/batch_id={batch_id}", summary.keys)
+        target = f"{view_dir}/batch_id={batch_id}"
+        write_batch_once(summary.finalize(parts), target, sort_cols=summary.keys)
+        return spark.read.parquet(target)
     finally:
         for df in cached:
             df.unpersist()

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobscope.functions.feed_json import with_reason
 from jobscope.operators.feed import RECORD_KEY
 from jobscope.sources.fs import latest_batch_dir
+from jobscope.sources.tables import write_batch_once
 
 
 def volume_by_hour_stream(feed: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def publish_running(agg: DataFrame, out_dir: str, checkpoint: str, trigger: dict
     """Run a streaming aggregation in complete mode, publishing each batch's full result to ``out_dir/batch_id=N``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_batch_once(batch, f"{out_dir}/batch_id={batch_id}")
 
     return (agg.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint)

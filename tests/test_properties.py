@@ -151,7 +151,8 @@ def test_stream_cells_equal_batch_cells(spark, sf_small):
 def test_validate_quarantine_keeps_all_columns(spark, sf_small):
     from jobscope.plans.inputs import dataset_id
     from jobscope.session import table_path
+    from jobscope.sources.tables import read_latest
 
     flagged = batch_jobs.validate_postings(spark, sf_small).count()
-    stored = spark.read.parquet(table_path(spark, dataset_id(sf_small), "quarantine", "job_postings"))
+    stored = read_latest(spark, table_path(spark, dataset_id(sf_small), "quarantine", "job_postings"))
     assert stored.columns == [*POSTING_COLUMNS, "issues"] and stored.count() == flagged
