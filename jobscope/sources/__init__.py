@@ -5,6 +5,7 @@ from jobscope.sources.tables import (
     materialize,
     publish_summary,
     read_postings,
+    read_latest,
     read_postings_csv,
     read_skills,
     read_skills_csv,
@@ -17,6 +18,7 @@ __all__ = [
     "materialize",
     "publish_summary",
     "read_postings",
+    "read_latest",
     "read_postings_csv",
     "read_skills",
     "read_skills_csv",
