@@ -60,7 +60,7 @@ def read_feedback(spark: SparkSession, source: str, fmt: str = "parquet", option
 
 
 def write_feedback_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Append one micro-batch's events and correct the per-posting counts; rerunning a batch replaces it."""
+    """Append one micro-batch's events and per-posting counts to that batch's folders, once."""
     spark = batch.sparkSession
     classified = batch.withColumn("reason", feedback_reason()).persist()
     try:

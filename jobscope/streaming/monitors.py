@@ -2,7 +2,7 @@
 
 Both are streaming aggregations over the de-duplicated records. Their state is
 one row per hour or per reason, so the whole result is re-emitted in complete
-mode after every micro-batch and published into that batch's own folder.
+mode after every micro-batch and published into that batch's own folder, once.
 Nothing is dropped for lateness: a late record still counts in its own hour.
 """
 
