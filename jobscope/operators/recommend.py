@@ -33,8 +33,15 @@ def segment_skill_demand(postings: DataFrame, mentions: DataFrame) -> DataFrame:
 
 
 def recommend_postings(postings: DataFrame, skills: DataFrame, k: int = 10,
-                       open_values: tuple[str, ...] = ("t", "true")) -> DataFrame:
-    """The ``k`` best open postings per segment with their score and matched skills."""
+                       open_values: tuple[str, ...] = ("t", "true"), feedback: DataFrame | None = None,
+                       feedback_weight: float = 0.5) -> DataFrame:
+    """The ``k`` best open postings per segment with their score and matched skills.
+
+    ``feedback`` (job_link, likes, skips), such as the captured like/skip
+    counts, scales a posting's score by ``1 + feedback_weight * (likes - skips)
+    / (likes + skips + 1)``: liked postings move up, skipped ones down, and a
+    posting without feedback keeps its score.
+    """
     mentions = normalized_mentions(skills)
     demand = segment_skill_demand(postings, mentions)
     candidates = (postings.filter(F.col("search_country").isNotNull() & F.col("job_level").isNotNull()
@@ -45,6 +52,12 @@ def recommend_postings(postings: DataFrame, skills: DataFrame, k: int = 10,
     ranked = (candidates.join(mentions, "job_link").join(demand, [*SEGMENT, "skill"])
               .groupBy(*SEGMENT, "job_link", "job_title", "company", "last_processed_date")
               .agg(F.sum("weight").alias("score"), F.count(F.lit(1)).alias("matched_skills")))
+    if feedback is not None:
+        votes = feedback.select("job_link", "likes", "skips")
+        net = (F.col("likes") - F.col("skips")) / (F.col("likes") + F.col("skips") + F.lit(1))
+        ranked = (ranked.join(votes, "job_link", "left")
+                  .withColumn("score", F.col("score") * (F.lit(1.0) + F.lit(feedback_weight) * F.coalesce(net, F.lit(0.0))))
+                  .drop("likes", "skips"))
     order = [F.desc("score"), F.desc_nulls_last("last_processed_date"), F.asc("job_link")]
     top = top_k_per_group(ranked, SEGMENT, order, k)
     return top.select(*SEGMENT, "job_link", "job_title", "company", "score", "matched_skills",

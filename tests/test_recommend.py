@@ -56,3 +56,18 @@ def test_matches_brute_force(spark):
     for k in (1, 2, 10):
         got = sorted((r[0], r[1], r[2], round(r[5], 9), r[6]) for r in recommend_postings(postings, skills, k).collect())
         assert got == _brute(k), k
+
+
+def test_feedback_reorders_within_a_segment(spark):
+    postings = spark.createDataFrame(POSTINGS, POSTINGS_SCHEMA)
+    skills = spark.createDataFrame(SKILLS, SKILLS_SCHEMA)
+    plain = [r["job_link"] for r in recommend_postings(postings, skills, 10)
+             .filter("search_country = 'US'").orderBy("score", ascending=False).collect()]
+    # Made-up feedback: the top posting is skipped often, the last one liked.
+    votes = spark.createDataFrame([(plain[0], 0, 9), (plain[-1], 9, 0)], "job_link string, likes long, skips long")
+    ranked = recommend_postings(postings, skills, 10, feedback=votes).filter("search_country = 'US'").collect()
+    by_link = {r["job_link"]: r["score"] for r in ranked}
+    base = {r["job_link"]: r["score"] for r in recommend_postings(postings, skills, 10).collect()}
+    assert by_link[plain[0]] < base[plain[0]] and by_link[plain[-1]] > base[plain[-1]]
+    untouched = plain[1:-1]
+    assert all(abs(by_link[link] - base[link]) < 1e-12 for link in untouched)
