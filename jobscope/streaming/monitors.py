@@ -18,9 +18,15 @@ from jobscope.sources.fs import latest_batch_dir
 from jobscope.sources.tables import write_batch_once
 
 
-def volume_by_hour_stream(feed: DataFrame) -> DataFrame:
+def _records(feed: DataFrame, dedupe: bool) -> DataFrame:
+    # A Kafka source delivers each offset once per checkpointed query; a folder
+    # of record files may repeat records, which the state store then drops.
+    return feed.dropDuplicates(RECORD_KEY) if dedupe else feed
+
+
+def volume_by_hour_stream(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Streaming counts of distinct records, accepted and rejected, per UTC hour of record time."""
-    classified = with_reason(feed.dropDuplicates(RECORD_KEY)).select(
+    classified = with_reason(_records(feed, dedupe)).select(
         F.window("timestamp", "1 hour").start.alias("window_start"),
         F.col("reason").isNull().alias("ok"))
     return classified.groupBy("window_start").agg(
@@ -28,9 +34,9 @@ def volume_by_hour_stream(feed: DataFrame) -> DataFrame:
         F.count_if(~F.col("ok")).alias("rejected"))
 
 
-def rejects_by_reason_stream(feed: DataFrame) -> DataFrame:
+def rejects_by_reason_stream(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Streaming counts of distinct rejected records per reason."""
-    reasons = with_reason(feed.dropDuplicates(RECORD_KEY)).select("reason")
+    reasons = with_reason(_records(feed, dedupe)).select("reason")
     return reasons.filter(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 

@@ -156,3 +156,10 @@ def test_validate_quarantine_keeps_all_columns(spark, sf_small):
     flagged = batch_jobs.validate_postings(spark, sf_small).count()
     stored = read_latest(spark, table_path(spark, dataset_id(sf_small), "quarantine", "job_postings"))
     assert stored.columns == [*POSTING_COLUMNS, "issues"] and stored.count() == flagged
+
+
+def test_resume_reaches_the_uninterrupted_store(spark, sf_small):
+    def rows(df):
+        return sorted((*[r[c] for c in df.columns[:-1]], tuple(sorted(r["extra"].items()))) for r in df.collect())
+
+    assert rows(stream_jobs.resume_feed_ingest(spark, sf_small)) == rows(feed_jobs.upsert_posting_store(spark, sf_small))
