@@ -122,3 +122,28 @@ SKILL_TRENDS_SQL = (
     "count(*) / any_value(s.month_postings) AS share "
     "FROM f JOIN m USING (job_link) JOIN sizes s ON s.year = year(d) AND s.month = month(d) GROUP BY 1, 2, 3"
 )
+
+
+def company_hiring_trend(postings: DataFrame) -> DataFrame:
+    """Per company and month first seen: postings, open postings and the open share.
+
+    Rows without a valid first-seen date or without a company are left out;
+    companies are compared exactly, as in the company counts.
+    """
+    first = leading_date("first_seen")
+    return (postings.filter(F.col("company").isNotNull())
+            .select("company", first.alias("d"), is_open().alias("open"))
+            .filter(F.col("d").isNotNull())
+            .groupBy("company", F.year("d").alias("year"), F.month("d").alias("month"))
+            .agg(F.count(F.lit(1)).alias("posting_count"), F.count_if("open").alias("open_count"))
+            .withColumn("open_share", F.col("open_count") / F.col("posting_count")))
+
+
+COMPANY_HIRING_TREND_SQL = (
+    "WITH p AS (SELECT company, " + _FS + " AS d, is_being_worked FROM job_postings WHERE company IS NOT NULL) "
+    "SELECT company, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, "
+    "CAST(count(*) AS BIGINT) AS posting_count, "
+    "CAST(count(*) FILTER (WHERE is_being_worked = 't') AS BIGINT) AS open_count, "
+    "count(*) FILTER (WHERE is_being_worked = 't') / count(*) AS open_share "
+    "FROM p WHERE d IS NOT NULL GROUP BY 1, 2, 3"
+)

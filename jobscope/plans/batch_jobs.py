@@ -196,6 +196,11 @@ def skill_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.skill_trends(inputs.postings(spark, data_dir), inputs.skills(spark, data_dir))
 
 
+def company_hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and month first seen: postings, open postings and the open share."""
+    return trends.company_hiring_trend(inputs.postings(spark, data_dir))
+
+
 # Data quality.
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
