@@ -7,7 +7,7 @@ import calendar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.functions import avg_as_float, duration_days, is_open, leading_date
+from jobscope.functions import avg_as_float, duration_days, has_location, is_open, leading_date
 from jobscope.operators.skills import normalized_mentions
 
 MONTH_COLUMNS = [f"avg_duration_{calendar.month_abbr[m].lower()}" for m in range(1, 13)]
@@ -147,3 +147,28 @@ COMPANY_HIRING_TREND_SQL = (
     "count(*) FILTER (WHERE is_being_worked = 't') / count(*) AS open_share "
     "FROM p WHERE d IS NOT NULL GROUP BY 1, 2, 3"
 )
+
+
+def open_posting_age(postings: DataFrame) -> DataFrame:
+    """Per job location and level, how long the postings still open have been listed so far.
+
+    A posting is open when its status is exactly 't'; its age is the signed
+    days from first seen to last processed. Locations must be non-blank, as
+    in the heat map; levels are compared exactly.
+    """
+    age = duration_days()
+    return (postings.filter(has_location("job_location") & F.col("job_level").isNotNull() & is_open())
+            .select(F.col("job_location").alias("location_key"), "job_level", age.alias("age"))
+            .groupBy("location_key", "job_level")
+            .agg(F.count(F.lit(1)).alias("open_count"), F.count("age").alias("dated_count"),
+                 avg_as_float("age").alias("avg_age_days"), F.max("age").alias("max_age_days")))
+
+
+OPEN_POSTING_AGE_SQL = (
+    "WITH p AS (SELECT job_location, job_level, datediff('day', " + _FS + ", " + _LP + ") AS age "
+    "FROM job_postings WHERE job_location IS NOT NULL AND trim(job_location, ' ') <> '' "
+    "AND job_level IS NOT NULL AND is_being_worked = 't') "
+    "SELECT job_location AS location_key, job_level, CAST(count(*) AS BIGINT) AS open_count, "
+    "CAST(count(age) AS BIGINT) AS dated_count, CAST(avg(age) AS FLOAT) AS avg_age_days, "
+    "CAST(max(age) AS INTEGER) AS max_age_days FROM p GROUP BY 1, 2"
+)

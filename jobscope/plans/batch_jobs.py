@@ -201,6 +201,11 @@ def company_hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.company_hiring_trend(inputs.postings(spark, data_dir))
 
 
+def open_posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job location and level: open postings and how many days they have been listed so far."""
+    return trends.open_posting_age(inputs.postings(spark, data_dir))
+
+
 # Data quality.
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
