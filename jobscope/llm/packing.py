@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from jobscope.llm.tokens import PieceEncoder
+from jobscope.llm.tokens import encoder_of
 
 MAX_OPEN = 4096
 ROWS_OUT = 2000
@@ -118,7 +118,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
     repeated rows are packed like others; other columns play no part.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = PieceEncoder(tokenizer), Packer(size)
+        encoder, packer = encoder_of(tokenizer), Packer(size)
         next_id = TaskContext.get().partitionId() << 40
         end = np.array([end_id], "<u4")
         for batch in batches:

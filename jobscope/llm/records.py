@@ -23,11 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobscope.llm.tokens import PieceEncoder
+from jobscope.llm.tokens import encoder_of
 
 POLYNOMIAL = 0x82F63B78
 MASK_DELTA = 0xA282EAD8
 SPAN = 64
+BYTES_AT_ONCE = 1 << 20
+RECORDS_AT_ONCE = 1000
 INDEX = "doc_id long, file string, position long, size long, width int, n_tokens long, part long, first long"
 
 
@@ -54,42 +56,48 @@ def _shift(crc: np.ndarray, by: np.ndarray) -> np.ndarray:
     return by[0][crc & 255] ^ by[1][crc >> 8 & 255] ^ by[2][crc >> 16 & 255] ^ by[3][crc >> 24]
 
 
-def crc32c(data: bytes) -> int:
-    """CRC-32C (Castagnoli), computed over spans side by side and then joined in pairs."""
+def crc32c(parts: list[bytes]) -> np.ndarray:
+    """CRC-32C (Castagnoli) of every part.
+
+    Parts of similar length are computed side by side: first each span of
+    bytes by itself, then neighbouring spans are joined until one is left.
+    """
     places, shifts = _tables()
-    if len(data) < 4:
-        data, start = data, 0xFFFFFFFF
-        for byte in data:
-            start = int(places[-1][(start ^ byte) & 255]) ^ (start >> 8)
-        return start ^ 0xFFFFFFFF
-    spans = 1 << max(0, (-(-len(data) // SPAN) - 1).bit_length())
-    padded = np.zeros(spans * SPAN, np.uint8)
-    padded[-len(data):] = np.frombuffer(data, np.uint8)
-    padded[len(padded) - len(data):][:4] ^= 255
-    crc = np.bitwise_xor.reduce(places[np.arange(SPAN), padded.reshape(spans, SPAN)], axis=1)
-    for by in shifts:
-        if len(crc) == 1:
-            break
-        crc = _shift(crc[::2], by) ^ crc[1::2]
-    return int(crc[0]) ^ 0xFFFFFFFF
-
-
-def masked_crc(data: bytes) -> bytes:
-    crc = crc32c(data)
-    return (((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF).to_bytes(4, "little")
-
-
-def frame(data: bytes) -> bytes:
-    length = len(data).to_bytes(8, "little")
-    return b"".join((length, masked_crc(length), data, masked_crc(data)))
-
-
-def unframe(record: bytes) -> bytes:
-    """The data of a framed record; an error if the frame or the data are damaged."""
-    length, data = record[:8], record[12:-4]
-    if int.from_bytes(length, "little") != len(data) or record[8:12] != masked_crc(length) or record[-4:] != masked_crc(data):
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    joins = np.ceil(np.log2(np.maximum(1, -(-sizes // SPAN)))).astype(int)
+    result = np.zeros(len(parts), np.uint32)
+    for rounds in np.unique(joins):
+        members, width = np.flatnonzero(joins == rounds), SPAN << rounds
+        for rows in np.array_split(members, max(1, len(members) * width // BYTES_AT_ONCE)):
+            data = np.zeros((len(rows), width), np.uint8)
+            for line, k in zip(data, rows, strict=True):
+                own = line[width - len(parts[k]):]
+                own[:] = np.frombuffer(parts[k], np.uint8)
+                own[:4] ^= 255
+            crc = np.bitwise_xor.reduce(places[np.arange(SPAN), data.reshape(-1, SPAN)], axis=1).reshape(len(rows), -1)
+            for by in shifts[:rounds]:
+                crc = _shift(crc[:, ::2], by) ^ crc[:, 1::2]
+            result[rows] = crc[:, 0]
+    # What is left of the initial value where a part is shorter than it.
+    return ~(result ^ np.where(sizes < 4, 0xFFFFFFFF >> 8 * np.minimum(sizes, 4), 0).astype(np.uint32))
+
+
+def masked(crc: np.ndarray) -> list[bytes]:
+    return [x.tobytes() for x in ((crc >> 15 | crc << 17) + np.uint32(MASK_DELTA)).astype("<u4")]
+
+
+def frame(parts: list[bytes]) -> list[bytes]:
+    """Each part as a record."""
+    lengths = [len(p).to_bytes(8, "little") for p in parts]
+    return [b"".join(x) for x in zip(lengths, masked(crc32c(lengths)), parts, masked(crc32c(parts)), strict=True)]
+
+
+def unframe(records: list[bytes]) -> list[bytes]:
+    """The data of framed records; an error if a frame or its data are damaged."""
+    parts = [r[12:-4] for r in records]
+    if frame(parts) != records:
         raise ValueError("damaged record")
-    return data
+    return parts
 
 
 def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> DataFrame:
@@ -103,7 +111,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int)
     again replaces a file with an equal one.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(tokenizer), np.array([end_id], np.uint32)
+        encoder, end = encoder_of(tokenizer), np.array([end_id], np.uint32)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         part = TaskContext.get().partitionId()
         store, folder = FileSystem.from_uri(path)
@@ -111,13 +119,13 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int)
         name, own = f"part-{part:06d}.records", f"{folder}/_{uuid.uuid4().hex}"
         position = first = 0
         with store.open_output_stream(own) as out:
-            for batch in batches:
+            for batch in (b.slice(at, RECORDS_AT_ONCE) for b in batches for at in range(0, len(b), RECORDS_AT_ONCE)):
+                sequences = [np.concatenate([ids, end]).astype(f"<u{width}") for ids in encoder.encode(batch["text"])]
                 rows = []
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
-                    record = frame(np.concatenate([ids, end]).astype(f"<u{width}").tobytes())
+                for doc_id, ids, record in zip(batch["doc_id"].to_pylist(), sequences, frame([s.tobytes() for s in sequences]), strict=True):
                     out.write(record)
-                    rows.append((doc_id, name, position, len(record), width, len(ids) + 1, part, first))
-                    position, first = position + len(record), first + len(ids) + 1
+                    rows.append((doc_id, name, position, len(record), width, len(ids), part, first))
+                    position, first = position + len(record), first + len(ids)
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
                                                      schema=_schema([f.split() for f in INDEX.split(", ")]))
@@ -150,15 +158,15 @@ def read_token_records(spark: SparkSession, path: str, index: DataFrame | None =
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(path)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = batch.slice(at, 1000).to_pylist()
-                found = []
+            for at in range(0, len(batch), RECORDS_AT_ONCE):
+                rows, framed = batch.slice(at, RECORDS_AT_ONCE).to_pylist(), []
                 for name, of_file in groupby(rows, lambda r: r["file"]):
                     with store.open_input_file(f"{folder}/{name}") as file:
                         for r in of_file:
                             file.seek(r["position"])
-                            ids = np.frombuffer(unframe(file.read(r["size"])), f"<u{r['width']}")
-                            found.append((r["doc_id"], r["start"], len(ids), ids.astype("<u4").tobytes()))
+                            framed.append(file.read(r["size"]))
+                found = [(r["doc_id"], r["start"], len(data) // r["width"], np.frombuffer(data, f"<u{r['width']}").astype("<u4").tobytes())
+                         for r, data in zip(rows, unframe(framed), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], schema=_schema(
                     [["doc_id", "long"], ["start", "long"], ["n_tokens", "long"], ["ids", "binary"]]))
 

@@ -8,12 +8,26 @@ tokenizers library when first seen and looked up from then on.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
+#: Starts a piece that follows the one before it without a space.
+GLUE = "\0"
+PROBES = ["The", "hello", "Überraschung", "naïve", "язык", "zażółć"]
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+BYTE_LETTERS = _byte_letters()
 
 
 class PieceEncoder:
@@ -30,13 +44,31 @@ class PieceEncoder:
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         #: Whether a space before a word is part of the word's tokens or dropped.
         self.keeps_space = ids("a b") != ids("a") + ids("b")
+        self.ignores_case = ids("THE Word") == ids("the word")
+        #: Whether the byte-pair model alone gives the tokens of a word of letters, which saves most of the time.
+        self.bare_words = all(self._word(w) == ids(w) for p in PROBES for w in (p, " " + p))
+        #: Whether a comma or full stop after a letter always begins a token.
+        self.cuts_stops = ids("word., a") == ids("word") + ids(".,") + ids(" a")
         self._forget()
 
     def _forget(self) -> None:
         self.pieces, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _word(self, piece: str) -> list[int] | None:
+        """Ids of letters with or without a space before them; None for any other piece."""
+        if self.tokenizer.normalizer:
+            piece = piece.lower() if piece.isascii() else self.tokenizer.normalizer.normalize_str(piece)
+        if not self.keeps_space:
+            piece = piece.lstrip(" ")
+        if not piece[piece[:1] == " ":].isalpha():
+            return None
+        return [t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_LETTERS))]
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [self._word(t) if self.bare_words else None for t in texts]
+        others = [k for k, ids in enumerate(found) if ids is None]
+        for k, encoded in zip(others, self.tokenizer.encode_batch_fast([texts[k] for k in others], add_special_tokens=False), strict=True):
+            found[k] = encoded.ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
 
@@ -60,11 +92,10 @@ class PieceEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text as 32-bit numbers; NULL counts as an empty text."""
         texts = texts.cast(pa.string()).fill_null("")
+        whole = pc.match_substring(texts, GLUE)
         if self.keeps_space:
             # Runs of spaces have tokens of their own, so these texts are encoded whole.
-            whole = pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " "))
-        else:
-            whole = pa.array(np.zeros(len(texts), bool))
+            whole = pc.or_(whole, pc.or_(pc.match_substring(texts, "  "), pc.ends_with(texts, " ")))
         found: list = [None] * len(texts)
         for k in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):
             found[k] = self._encode([texts[int(k)].as_py()])[0]
@@ -77,6 +108,10 @@ class PieceEncoder:
         return found
 
     def _encode_pieces(self, texts: pa.Array) -> list[np.ndarray]:
+        if self.ignores_case:
+            texts = pc.ascii_lower(texts)
+        if self.cuts_stops:
+            texts = pc.replace_substring_regex(texts, r"(\pL)([.,]) ", rf"\1 {GLUE}\2 ")
         split = pc.split_pattern(texts, " ")
         coded = split.flatten().dictionary_encode()
         words, at = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
@@ -85,8 +120,15 @@ class PieceEncoder:
             firsts, place = np.unique(at[starts[:-1]], return_inverse=True)
             at[starts[:-1]] = len(words) + place
             words = pa.concat_arrays([pc.binary_join_element_wise(" ", words, ""), words.take(pa.array(firsts))])
-        at = self._look_up(words)[at]
+            words = pc.replace_substring(words, " " + GLUE, "")
+        at = self._look_up(pc.replace_substring(words, GLUE, ""))[at]
         sizes = np.diff(self.bounds)[at]
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.bounds[at] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
         return np.split(ids, np.concatenate([[0], ends])[starts[1:-1]])
+
+
+@cache
+def encoder_of(path: str) -> PieceEncoder:
+    """The worker's encoder for a tokenizer file, kept from one task to the next."""
+    return PieceEncoder(path)
