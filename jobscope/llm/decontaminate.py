@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import byte_blocks, span_hashes, word_spans
+from jobscope.llm.text import byte_blocks, span_hashes, text_slices, word_spans
 
 SHINGLE = 5
 FILTER_BITS = 22
@@ -92,8 +92,9 @@ class ItemSketches:
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """Per text the items of which it contains the required share of shingles."""
-        texts, found, first = normalise(texts), [[] for _ in range(len(texts))], 0
-        for data, bounds in byte_blocks(texts):
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        first = 0
+        for data, bounds in (b for part in text_slices(texts) for b in byte_blocks(normalise(part))):
             for k, item in self.candidates(data, bounds).tolist():
                 text = f" {data[bounds[k]:bounds[k + 1]].tobytes().decode()} "
                 own = self.shingles[item]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import byte_blocks, byte_grams, labelled_sample, sums_by_text
+from jobscope.llm.text import byte_blocks, byte_grams, labelled_sample, sums_by_text, text_slices
 
 UNKNOWN = "und"
 GRAM_SIZES = (1, 2, 3, 4)
@@ -37,7 +37,7 @@ class LanguageModel:
     def margins(self, texts: pa.Array) -> np.ndarray:
         """Mean log-odds of each text's n-grams, for every bit."""
         found = []
-        for data, bounds in byte_blocks(pc.utf8_lower(texts)):
+        for data, bounds in (b for part in text_slices(texts) for b in byte_blocks(pc.utf8_lower(part))):
             total = sum(sums_by_text(self.weights[g], bounds) for g in byte_grams(data, bounds, GRAM_SIZES, BUCKET_BITS))
             found.append(total / np.maximum(1, np.diff(bounds))[:, None])
         return np.concatenate(found) if found else np.zeros((0, self.codes.shape[1]))

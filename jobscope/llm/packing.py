@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from jobscope.llm.tokens import encoder_of
 
 MAX_OPEN = 4096
-ROWS_OUT = 2000
+ROWS_OUT = 500
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple  # doc_id, start, ids, doc_tokens

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,17 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+def text_slices(texts: pa.Array, size: int = 2 * BLOCK_BYTES) -> Iterator[pa.Array]:
+    """Parts of an array of about ``size`` bytes each, so that work on one needs little memory."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right")))
+        yield texts.slice(first, last - first)
+        first = last
+    pa.default_memory_pool().release_unused()
+
+
 def byte_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Whole texts in blocks of about ``size`` bytes: the UTF-8 bytes and the bounds of each text in them.
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Starts a piece that follows the one before it without a space.
 GLUE = "\0"
 PROBES = ["The", "hello", "Überraschung", "naïve", "язык", "zażółć"]
@@ -52,7 +52,7 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.pieces, self.ids, self.bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int32)
 
     def _word(self, piece: str) -> list[int] | None:
         """Ids of letters with or without a space before them; None for any other piece."""
@@ -83,11 +83,11 @@ class PieceEncoder:
             first = len(self.pieces)
             self.pieces = pa.concat_arrays([self.pieces, new])
             self.ids = np.concatenate([self.ids, ids])
-            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-            at = at.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int32)])
+            at = at.fill_null(-1).to_numpy().copy()
             at[at < 0] = np.arange(first, first + len(new))
             return at
-        return at.to_numpy(zero_copy_only=False).astype(np.int64)
+        return at.to_numpy()
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of every text as 32-bit numbers; NULL counts as an empty text."""
@@ -105,6 +105,7 @@ class PieceEncoder:
             if len(part):
                 for k, ids in zip(part, self._encode_pieces(texts.take(pa.array(part))), strict=True):
                     found[k] = ids
+        pa.default_memory_pool().release_unused()
         return found
 
     def _encode_pieces(self, texts: pa.Array) -> list[np.ndarray]:
@@ -114,7 +115,7 @@ class PieceEncoder:
             texts = pc.replace_substring_regex(texts, r"(\pL)([.,]) ", rf"\1 {GLUE}\2 ")
         split = pc.split_pattern(texts, " ")
         coded = split.flatten().dictionary_encode()
-        words, at = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        words, at = coded.dictionary, coded.indices.to_numpy().copy()
         starts = split.offsets.to_numpy() - split.offsets[0].as_py()
         if self.keeps_space:
             firsts, place = np.unique(at[starts[:-1]], return_inverse=True)
@@ -123,8 +124,8 @@ class PieceEncoder:
             words = pc.replace_substring(words, " " + GLUE, "")
         at = self._look_up(pc.replace_substring(words, GLUE, ""))[at]
         sizes = np.diff(self.bounds)[at]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.bounds[at] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        ends = np.cumsum(sizes, dtype=np.int32)
+        ids = self.ids[np.repeat(self.bounds[at] - (ends - sizes), sizes) + np.arange(ends[-1], dtype=np.int32)]
         return np.split(ids, np.concatenate([[0], ends])[starts[1:-1]])
 
 
