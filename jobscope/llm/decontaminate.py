@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import byte_blocks, span_hashes, text_slices, word_spans
+from jobscope.llm.text import byte_blocks, in_small_batches, span_hashes, text_slices, word_spans
 
 SHINGLE = 5
 FILTER_BITS = 22
@@ -120,7 +120,7 @@ def items_in(text: Column, items: DataFrame, share: float = 0.8, block_chars: in
     of about ``block_chars`` characters; more items make more blocks, and each
     searches all texts. NULL texts contain nothing and are found nowhere.
     """
-    items = items.select("item_id", "text").filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).distinct()
+    items = in_small_batches(items).select("item_id", "text").filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars)
     found = []

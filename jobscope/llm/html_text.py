@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.text import in_small_batches
+
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>",
                  re.DOTALL)
 RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
@@ -178,4 +180,4 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Columns of ``pages`` with those names are replaced. Every row is returned,
     repeated ones too; an empty table gives an empty result.
     """
-    return pages.withColumn("text", text_of(F.col("html"))).withColumn("n_chars", F.length("text").cast("bigint"))
+    return in_small_batches(pages).withColumn("text", text_of(F.col("html"))).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import byte_blocks, byte_grams, labelled_sample, sums_by_text, text_slices
+from jobscope.llm.text import byte_blocks, byte_grams, in_small_batches, labelled_sample, sums_by_text, text_slices
 
 UNKNOWN = "und"
 GRAM_SIZES = (1, 2, 3, 4)
@@ -112,7 +112,7 @@ def train_language_model(docs: DataFrame, labelled: DataFrame, sample_rows: int
     from; as many texts are taken of each language. Without any, every text
     gets ``und``.
     """
-    sample = labelled_sample(docs, labelled, "lang", sample_rows, max_chars)
+    sample = labelled_sample(in_small_batches(docs), labelled, "lang", sample_rows, max_chars)
     return learn_languages(sample or [("", UNKNOWN)])
 
 
@@ -122,5 +122,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     Columns of ``docs`` with those names are replaced. Every row is returned,
     repeated ones too; an empty table gives an empty result.
     """
-    found = docs.withColumn("_found", language_of(F.col("text"), model, min_score))
+    found = in_small_batches(docs).withColumn("_found", language_of(F.col("text"), model, min_score))
     return found.withColumns({k: F.col(f"_found.{k}") for k in ("language", "score", "ambiguous")}).drop("_found")

@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.text import in_small_batches
+
 LINE = "doc long, copy long, line long, rank long, ahead int, back int"
 PLACE = ["doc", "copy", "line"]
 #: Stands for a NULL doc_id.
@@ -52,7 +54,7 @@ def line_sequence(docs: DataFrame, min_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)],
                                                  ["doc", "copy", "line", "rank", "ahead", "back"])
 
-    return docs.select(*_keys(), "text").mapInArrow(lines, LINE)
+    return in_small_batches(docs).select(*_keys(), "text").mapInArrow(lines, LINE)
 
 
 def _keys():

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from jobscope.llm.text import in_small_batches
 from jobscope.llm.tokens import encoder_of
 
 MAX_OPEN = 4096
-ROWS_OUT = 500
+WINDOWS_OUT = 1000
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple  # doc_id, start, ids, doc_tokens
@@ -122,15 +123,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
         next_id = TaskContext.get().partitionId() << 40
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for at in range(0, len(batch), ROWS_OUT):
-                part = batch.slice(at, ROWS_OUT)
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"]), strict=True):
-                    packer.add(doc_id, np.concatenate([ids, end]))
-                    if len(packer.full) >= ROWS_OUT:
-                        yield _rows(packer.full, next_id)
-                        next_id += len(packer.full)
-                        packer.full = []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                packer.add(doc_id, np.concatenate([ids, end]))
+                if len(packer.full) >= WINDOWS_OUT:
+                    yield _rows(packer.full, next_id)
+                    next_id += len(packer.full)
+                    packer.full = []
         packer.close()
         yield _rows(packer.full, next_id)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(pack, PIECES)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import byte_blocks, byte_grams, labelled_sample, span_hashes, sums_by_text, word_spans
+from jobscope.llm.text import byte_blocks, byte_grams, in_small_batches, labelled_sample, span_hashes, sums_by_text, word_spans
 
 BUCKET_BITS = 17
 CHAR_SIZES = (3, 4)
@@ -116,5 +116,5 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3)
     Columns of ``docs`` with those names are replaced. Every row is returned,
     repeated ones too; an empty table gives an empty result.
     """
-    return (docs.withColumn("score", quality_of(F.col("text"), model))
+    return (in_small_batches(docs).withColumn("score", quality_of(F.col("text"), model))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))

@@ -30,33 +30,41 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.filter(F.transform(F.concat(paragraphs, lines), tidy), lambda p: p != ""))
 
 
+def passage_hashes(text: Column) -> Column:
+    return F.transform(passages(text), lambda p: F.xxhash64(p))
+
+
 def quoted_passages(text: Column) -> Column:
-    """Array of (level, passages): what a text quotes at each nesting level, from 1."""
+    """Array of (level, hashes): the passages that a text quotes at each nesting level, from 1."""
     marks = F.transform(F.regexp_extract_all(text, F.lit(rf"(?m)^{MARKS}+"), F.lit(0)),
                         lambda m: F.length(F.regexp_replace(m, r"[^>]", "")))
     at_level = lambda level: F.array_join(F.regexp_extract_all(
         text, F.concat(F.lit(rf"(?m)(?:^{MARKS}{{"), level.cast("string"), F.lit(r"}(?![ \t]*>)[^\n]*(?:\n|\z))+")), F.lit(0)), "\n\n")
     return F.transform(F.array_distinct(marks), lambda level: F.struct(
-        level.alias("level"), passages(F.regexp_replace(at_level(level), rf"(?m)^{MARKS}+", "")).alias("passages")))
+        level.alias("level"), passage_hashes(F.regexp_replace(at_level(level), rf"(?m)^{MARKS}+", "")).alias("hashes")))
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """Distinct messages with their own text, the hashes of its passages in said and of those they quote in quoted."""
+    whole = F.coalesce("text", F.lit(""))
+    # Under the name text, the first result would stand for the column in the second expression.
+    own = messages.select("conv_id", "turn", "role", own_text(whole).alias("own"), quoted_passages(whole).alias("quoted"))
+    return own.withColumnRenamed("own", "text").distinct().withColumn("said", passage_hashes(F.col("text")))
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
-    """Messages (conv_id, turn, role, text) with the turn each one answers in reply_to, NULL for an opening.
+def link_replies(parsed: DataFrame) -> DataFrame:
+    """(conv_id, turn, reply_to) of the messages that answer another one of their conversation.
 
-    A passage belongs to the first message of the conversation that says it
-    itself. A message answers the latest earlier message that it quotes at the
-    lowest level at which any quoted passage is known.
+    A passage belongs to the first message that says it itself. A message
+    answers the latest earlier message that it quotes at the lowest level at
+    which any quoted passage is known.
     """
-    own = messages.withColumn("_own", own_text(F.col("text")))
-    said = (own.select("conv_id", "turn", F.explode(passages(F.col("_own"))).alias("_passage"))
-            .withColumn("_hash", F.xxhash64("_passage"))
-            .groupBy("conv_id", "_hash", "_passage").agg(F.min("turn").alias("_said")))
-    quotes = (messages.select("conv_id", "turn", F.explode(quoted_passages(F.col("text"))).alias("_quote"))
-              .select("conv_id", "turn", "_quote.level", F.explode("_quote.passages").alias("_passage")).distinct()
-              .withColumn("_hash", F.xxhash64("_passage")))
-    answers = (quotes.join(said, ["conv_id", "_hash", "_passage"]).filter(F.col("_said") < F.col("turn"))
-               .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), F.col("_said").alias("said")))["said"].alias("reply_to")))
-    return own.withColumn("text", F.col("_own")).drop("_own").join(answers, ["conv_id", "turn"], "left")
+    said = (parsed.select("conv_id", "turn", F.explode("said").alias("hash"))
+            .groupBy("conv_id", "hash").agg(F.min("turn").alias("said")))
+    quotes = (parsed.select("conv_id", "turn", F.explode("quoted").alias("quote"))
+              .select("conv_id", "turn", "quote.level", F.explode("quote.hashes").alias("hash")))
+    return (quotes.join(said, ["conv_id", "hash"]).filter(F.col("said") < F.col("turn"))
+            .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "said"))["said"].alias("reply_to")))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -69,10 +77,9 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     own. NULL text is empty; repeated rows count once; other columns play no part.
     Replies are followed to their openings in steps of doubling length.
     """
-    clean = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
-    linked = link_replies(clean).checkpoint()
-    steps = (linked.filter(F.col("reply_to").isNotNull())
-             .select("conv_id", "turn", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth")).distinct().checkpoint())
+    parsed = parse_messages(messages).checkpoint()
+    replies = link_replies(parsed).checkpoint()
+    steps = replies.select("conv_id", "turn", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth"))
     while True:
         onward = steps.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
         joined = (steps.join(onward, ["conv_id", "up"], "left")
@@ -82,7 +89,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         steps = joined.drop("moved")
         if joined.filter("moved").isEmpty():
             break
-    return (linked.join(steps, ["conv_id", "turn"], "left")
+    return (parsed.join(steps.join(replies, ["conv_id", "turn"]), ["conv_id", "turn"], "left")
             .select("conv_id", F.coalesce("up", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     "turn", "reply_to", "role", "text")
             .orderBy("conv_id", "thread", "turn"))

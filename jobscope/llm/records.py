@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobscope.llm.text import in_small_batches
 from jobscope.llm.tokens import encoder_of
 
 POLYNOMIAL = 0x82F63B78
@@ -119,7 +120,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int)
         name, own = f"part-{part:06d}.records", f"{folder}/_{uuid.uuid4().hex}"
         position = first = 0
         with store.open_output_stream(own) as out:
-            for batch in (b.slice(at, RECORDS_AT_ONCE) for b in batches for at in range(0, len(b), RECORDS_AT_ONCE)):
+            for batch in batches:
                 sequences = [np.concatenate([ids, end]).astype(f"<u{width}") for ids in encoder.encode(batch["text"])]
                 rows = []
                 for doc_id, ids, record in zip(batch["doc_id"].to_pylist(), sequences, frame([s.tobytes() for s in sequences]), strict=True):
@@ -134,7 +135,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int)
         else:
             store.delete_file(own)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, INDEX).write.parquet(f"{path}/index")
     return docs.sparkSession.read.parquet(f"{path}/index")
 

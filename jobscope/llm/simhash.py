@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.text import in_small_batches
 from jobscope.operators.graph import connected_components
 
 HASH_SEED = 42
@@ -181,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) ->
     component_id. Rows that repeat a doc_id are all returned. Other columns
     of ``docs`` play no part. An empty table gives an empty result.
     """
-    prints = docs.select("doc_id", fingerprint_of(F.col("text"), words).alias("fingerprint")).checkpoint()
+    prints = in_small_batches(docs).select("doc_id", fingerprint_of(F.col("text"), words).alias("fingerprint")).checkpoint()
     firsts = (prints.filter(F.col("doc_id").isNotNull())
               .groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint())
     links = fingerprint_links(firsts, max_bits).distinct().checkpoint()

@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 _MIX = np.uint32(2654435761)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, whose session from now on passes at most ``BATCH_BYTES`` at once to Python (or one row, if longer)."""
+    docs.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return docs
+
+
 def text_slices(texts: pa.Array, size: int = 2 * BLOCK_BYTES) -> Iterator[pa.Array]:
     """Parts of an array of about ``size`` bytes each, so that work on one needs little memory."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)

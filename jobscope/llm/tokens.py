@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
 #: Starts a piece that follows the one before it without a space.
 GLUE = "\0"
 PROBES = ["The", "hello", "Überraschung", "naïve", "язык", "zażółć"]
