@@ -127,8 +127,12 @@ def merge_cells(cells: DataFrame) -> DataFrame:
 
 
 def latest_postings(feed: DataFrame) -> DataFrame:
-    """Per job_link of the feed alone, the latest non-null value of every field."""
-    acc = accepted(classified_records(feed))
+    """Per job_link of the feed alone, the latest non-null value of every field.
+
+    Redelivered copies carry the same offset and value, so the merge needs no
+    de-duplication before it.
+    """
+    acc = accepted(classify(feed))
     return merge_cells(record_cells(acc, with_presence=True))
 
 
@@ -137,11 +141,6 @@ def quarantine(feed: DataFrame) -> DataFrame:
     return rejected(classified_records(feed))
 
 
-def rejected_messages(feed: DataFrame) -> DataFrame:
-    """The rejected records of a feed table with their reasons (the quarantine)."""
-    return quarantine(feed)
-
-
 def replay_feed(feed: DataFrame) -> DataFrame:
     """The whole feed as a table of distinct records, values unparsed."""
     return distinct_records(feed).select("partition", "offset", "key", "value", "timestamp")
@@ -205,20 +204,6 @@ def daily_live_activity(feed: DataFrame) -> DataFrame:
                     F.coalesce("new_postings", F.lit(0)).cast("bigint").alias("new_postings")))
 
 
-def rejects_by_reason(feed: DataFrame) -> DataFrame:
-    """Distinct rejected records per reason."""
-    return quarantine(feed).groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
-
-
-def volume_by_hour(feed: DataFrame) -> DataFrame:
-    """Distinct records, accepted and rejected per UTC hour of record time."""
-    hours = classified_records(feed).select(utc_hour_start("timestamp").alias("window_start"),
-                                F.col("reason").isNull().alias("ok"))
-    return hours.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("accepted"),
-        F.count_if(~F.col("ok")).alias("rejected"))
-
-
 def publish_feed(postings: DataFrame) -> DataFrame:
     """Feed messages from postings rows: key = job_link, value = JSON of the non-NULL fields.
 

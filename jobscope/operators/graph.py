@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobscope.operators.skills import normalized_mentions, skill_cooccurrence
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex of its connected component.
 
     Rounds of min-label propagation along the edges, each followed by a
@@ -25,7 +25,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .checkpoint())
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = both.join(labels, both["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
         stepped = labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label"))
         jump = stepped.select(F.col("v").alias("_l"), F.col("label").alias("_ll"))

@@ -52,10 +52,12 @@ def dedupe_postings(postings: DataFrame) -> DataFrame:
 def duplicate_job_links(postings: DataFrame) -> DataFrame:
     """Links on more than one row, with the row count and the number of distinct full rows.
 
-    Identical rows are first combined per full row, so each link's second
-    aggregation sees one row per version.
+    Repeated links are found by themselves first, so only their rows travel in
+    full. Identical rows are then combined, so each link's second aggregation
+    sees one row per version.
     """
-    versions = postings.groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeated = postings.groupBy("job_link").count().filter("count > 1").select("job_link")
+    versions = postings.join(repeated, "job_link", "left_semi").groupBy(*POSTING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (versions.groupBy("job_link")
             .agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("distinct_versions"))
             .filter(F.col("row_count") > 1))
@@ -64,13 +66,13 @@ def duplicate_job_links(postings: DataFrame) -> DataFrame:
 def postings_without_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Posted links with no skills row at all (a NULL or empty list still counts as a row)."""
     counts = postings.groupBy("job_link").agg(F.count(F.lit(1)).alias("posting_rows"))
-    return counts.join(skills.select("job_link"), "job_link", "left_anti")
+    return counts.join(skills.select("job_link").distinct(), "job_link", "left_anti")
 
 
 def orphan_skill_lists(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Skills links matching no posting, with their row count."""
     counts = skills.groupBy("job_link").agg(F.count(F.lit(1)).alias("skill_rows"))
-    return counts.join(postings.select("job_link"), "job_link", "left_anti")
+    return counts.join(postings.select("job_link").distinct(), "job_link", "left_anti")
 
 
 _DATE = r"try_cast(regexp_extract({c}, '^ *(\d{{4}}-\d{{1,2}}-\d{{1,2}})', 1) AS DATE)"

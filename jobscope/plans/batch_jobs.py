@@ -209,8 +209,9 @@ def open_posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality.
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offending rows with their issues; all 14 columns of them go to the quarantine table."""
-    _, bad = quality.split_valid(inputs.postings(spark, data_dir))
+    """Offending rows with their issues; they go to the quarantine table and clean rows on, unchanged, to the valid one."""
+    clean, bad = quality.split_valid(inputs.postings(spark, data_dir))
+    materialize(clean, _out(spark, data_dir, "valid", "job_postings"))
     stored = materialize(bad, _out(spark, data_dir, "quarantine", "job_postings"))
     return stored.select("job_link", "issues")
 

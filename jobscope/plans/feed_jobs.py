@@ -31,11 +31,6 @@ def replay_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.replay_feed(inputs.feed(spark, data_dir))
 
 
-def quarantine_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected feed record once, with the first reason that applies."""
-    return feed_ops.quarantine(inputs.feed(spark, data_dir))
-
-
 def feed_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted records whose message key is missing or differs from the payload job_link."""
     return feed_ops.feed_key_mismatch(inputs.feed(spark, data_dir))
@@ -60,7 +55,7 @@ def publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages from the postings, written as record files; returns the messages written."""
     path = run_path(spark, inputs.dataset_id(data_dir), "published_feed")
     write_feed(feed_ops.publish_feed(inputs.postings(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("key", "value")
 
 
 def upsert_posting_store(spark: SparkSession, data_dir: str) -> DataFrame:

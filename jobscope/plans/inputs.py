@@ -38,4 +38,5 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_id(data_dir: str) -> str:
     """A short stable name for a dataset folder, so its published tables do not mix with another's."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    name = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(name.encode()).hexdigest()[:12]

@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Names the folder of published tables; all executors must reach it.
+TABLES_DIR = "spark.jobscope.tables.dir"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -84,9 +87,24 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def table_root(spark: SparkSession) -> str:
+    """The folder of published tables, which later sessions find again.
+
+    ``spark.jobscope.tables.dir`` names it. Without that setting tables lie
+    in ``spark.checkpoint.dir`` itself, not in the folder that Spark makes there
+    for each application; only a session without either keeps them in its own
+    temporary folder.
+    """
+    for key in (TABLES_DIR, "spark.checkpoint.dir"):
+        named = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key)
+        if named:
+            return named.rstrip("/")
+    return shared_root(spark)
+
+
 def table_path(spark: SparkSession, *parts: str) -> str:
-    """A stable location under the shared root, e.g. the warehouse copy of a table."""
-    return "/".join([shared_root(spark), "jobscope", *parts])
+    """A stable location for a published table."""
+    return "/".join([table_root(spark), "jobscope", *parts])
 
 
 def run_path(spark: SparkSession, *parts: str) -> str:

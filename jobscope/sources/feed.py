@@ -9,6 +9,8 @@ from jobscope.schemas import FEED_SCHEMA
 from jobscope.sources.fs import is_file
 
 _GLOB_CHARS = set("*?[]{}")
+FILE_TOPIC = "postings"
+FILE_PARTITIONS = 8
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -58,9 +60,16 @@ def replay_feed_table(spark: SparkSession, source: str, fmt: str = "parquet",
 
 
 def write_feed(messages: DataFrame, sink: str, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Send (key, value) messages to a Kafka topic, or write them as record files to a new folder."""
+    """Send (key, value) messages to a Kafka topic, or write them as feed records to a new folder.
+
+    The files get what a broker would add: the topic, a partition chosen by
+    the key, an offset unique within it and the time of writing.
+    """
     if fmt == "kafka":
         (messages.select("key", "value").write.format("kafka").option("topic", sink)
          .options(**(options or {})).save())
     else:
-        messages.write.mode("errorifexists").format(fmt).save(sink)
+        records = messages.select("key", "value", F.lit(FILE_TOPIC).alias("topic"),
+                                  F.pmod(F.xxhash64("key"), F.lit(FILE_PARTITIONS)).cast("int").alias("partition"),
+                                  F.monotonically_increasing_id().alias("offset"), F.current_timestamp().alias("timestamp"))
+        records.write.mode("errorifexists").format(fmt).save(sink)

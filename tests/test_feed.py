@@ -32,7 +32,7 @@ def test_quarantine_reasons(spark, request, dataset):
     feed = _read(d, "feed_messages")
     want = [(r.partition, r.offset, r.key, r.value, r.reason)
             for r in rules.classified_records(feed).itertuples() if r.reason is not None]
-    got = rows_of_spark(feed_jobs.quarantine_feed_rejects(spark, d))
+    got = rows_of_spark(stream_jobs.quarantine_feed_rejects(spark, d))
     assert same_multiset(got, [tuple(None if pd.isna(x) else x for x in w) for w in want]), diff(got, want)
 
 

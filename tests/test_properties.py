@@ -10,6 +10,7 @@ from collections import defaultdict
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from jobscope.operators.geo import COUNTRY_FEATURES_SQL
 from jobscope.operators.skills import SKILL_COOCCURRENCE_SQL, SKILL_MENTIONS_NORMALIZED_SQL, TOP_SKILLS_BY_LEVEL_SQL
@@ -38,6 +39,49 @@ def test_publish_feed_round_trip(spark, request, dataset):
     assert all(rules.reason(m["value"]) is None for m in messages)
 
 
+def test_published_files_feed_the_ingest(spark, sf_small, tmp_path):
+    from jobscope.operators.feed import publish_feed
+    from jobscope.sources.feed import write_feed
+    from jobscope.streaming.ingest import IngestLayout
+    postings = spark.read.parquet(f"{sf_small}/job_postings.parquet").limit(300)
+    links = {r[0] for r in postings.select("job_link").collect()}
+    write_feed(publish_feed(postings), f"{tmp_path}/feed")
+    store = spark.read.parquet(f"{sf_small}/posting_store.parquet").limit(0)
+    live = stream_jobs.run_ingest(spark, f"{tmp_path}/feed", store, IngestLayout(f"{tmp_path}/ingest"))
+    assert {r["job_link"] for r in live.select("job_link").collect()} == links
+
+
+def test_tables_have_a_lasting_place(spark, tmp_path):
+    from jobscope.session import TABLES_DIR, table_path
+    spark.conf.set(TABLES_DIR, f"{tmp_path}/tables/")
+    try:
+        assert table_path(spark.newSession(), "a") != table_path(spark, "a") == f"{tmp_path}/tables/jobscope/a"
+    finally:
+        spark.conf.unset(TABLES_DIR)
+
+
+def test_valid_and_offending_postings_make_up_the_input(spark, sf_small):
+    from jobscope.plans.inputs import dataset_id
+    from jobscope.session import table_path
+    from jobscope.sources.tables import read_latest
+    bad = batch_jobs.validate_postings(spark, sf_small).count()
+    clean = read_latest(spark, table_path(spark, dataset_id(sf_small), "valid", "job_postings"))
+    assert bad + clean.count() == spark.read.parquet(f"{sf_small}/job_postings.parquet").count()
+
+
+def test_captured_feedback_counts_every_event_once(spark, sf_small):
+    events = spark.read.parquet(f"{sf_small}/feedback_events.parquet").filter("action in ('like', 'skip')").dropDuplicates(["event_id"])
+    want = {r["job_link"]: (r["likes"], r["skips"]) for r in events.groupBy("job_link").agg(
+        F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "skip").alias("skips")).collect()}
+    assert {r["job_link"]: (r["likes"], r["skips"]) for r in stream_jobs.capture_feedback_events(spark, sf_small).collect()} == want
+
+
+def test_a_long_chain_is_one_component(spark):
+    from jobscope.operators.graph import connected_components
+    edges = spark.range(300).selectExpr("id as src", "id + 1 as dst")
+    assert {r["label"] for r in connected_components(spark.range(301).toDF("v"), edges).collect()} == {0}
+
+
 def test_build_all_summaries_counts_and_rerun(spark, sf_small):
     first = dict(summaries.build_all_summaries(spark, sf_small).collect())
     again = dict(summaries.build_all_summaries(spark, sf_small).collect())
