@@ -6,7 +6,7 @@ more than once is counted once. Later means a larger (offset, partition).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions.feed_json import field_text_map, with_reason
@@ -146,6 +146,27 @@ def replay_feed(feed: DataFrame) -> DataFrame:
     return distinct_records(feed).select("partition", "offset", "key", "value", "timestamp")
 
 
+def posting_status_periods(feed: DataFrame) -> DataFrame:
+    """Per posting the periods in which its live status was open or closed.
+
+    A period is a longest run of updates with the same status in order of
+    (offset, partition, topic); it ends when the next one starts. Updates without a
+    clear status don't count. Late timestamps are kept, so a period may end before it starts.
+    """
+    status = F.col("fields")["is_being_worked"]
+    updates = (accepted(classified_records(feed))
+               .select("job_link", "timestamp", F.struct("offset", "partition", "topic").alias("_at"),
+                       F.when(status.isin("t", "true"), True).when(status.isin("f", "false"), False).alias("is_open"))
+               .filter(F.col("is_open").isNotNull()))
+    in_order = Window.partitionBy("job_link").orderBy("_at")
+    starts = F.coalesce(F.col("is_open") != F.lag("is_open").over(in_order), F.lit(True))
+    periods = (updates.withColumn("_starts", starts.cast("int")).withColumn("period", F.sum("_starts").over(in_order).cast("int"))
+               .groupBy("job_link", "period")
+               .agg(F.first("is_open").alias("is_open"), F.min_by("timestamp", "_at").alias("started_at"), F.count("*").alias("updates")))
+    ended = F.lead("started_at").over(Window.partitionBy("job_link").orderBy("period"))
+    return periods.select("job_link", "period", "is_open", "started_at", ended.alias("ended_at"), "updates")
+
+
 def feed_key_mismatch(feed: DataFrame) -> DataFrame:
     """Accepted records whose message key is missing or differs from the payload job_link."""
     acc = accepted(classified_records(feed))

@@ -36,6 +36,11 @@ def feed_key_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_ops.feed_key_mismatch(inputs.feed(spark, data_dir))
 
 
+def posting_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per posting the periods in which the live feed reported it open or closed."""
+    return feed_ops.posting_status_periods(inputs.feed(spark, data_dir))
+
+
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per top-level field the feed sends: how often non-null, null or empty, and when first seen."""
     return feed_ops.feed_schema_drift(inputs.feed(spark, data_dir))

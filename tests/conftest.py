@@ -11,7 +11,8 @@ import pytest
 
 from jobscope.session import build_session
 
-TABLES = ["job_postings", "job_skills", "feed_messages", "posting_store", "location_requests"]
+TABLES = ["job_postings", "job_skills", "feed_messages", "posting_store", "location_requests",
+          "user_profiles", "feedback_events"]
 
 
 def data_root() -> str:
