@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+#: Parts of each label from which a sample is drawn side by side.
+PARTS = 256
 _MIX = np.uint32(2654435761)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -109,9 +111,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, m
     kinds = labels.groupBy(label).count().orderBy(F.desc("count"), label).limit(rows).count()
     if kinds == 0:
         return []
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    picked = (labels.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= max(1, rows // kinds))
-              .select(F.col(key).alias("_key"), F.col(label).alias("_label")).limit(rows))
+    of_each, place = max(1, rows // kinds), F.xxhash64(key)
+    # The first rows of a label are among the first of its parts, so a common label is sorted in many tasks.
+    for group in ((label, F.pmod(place, F.lit(PARTS))), (label,)):
+        order = Window.partitionBy(*group).orderBy(place, key)
+        labels = labels.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= of_each)
+    picked = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).limit(rows)
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).filter(F.length("_text") <= max_chars)
     found = texts.join(F.broadcast(picked), "_key").select("_key", "_text", "_label").limit(2 * rows).collect()
     return [(r["_text"], r["_label"]) for r in sorted(found, key=lambda r: (r["_key"], r["_text"], str(r["_label"])))]
