@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +24,8 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|<(/?)([a-
                  re.DOTALL)
 RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
            for name in ("script", "style", "textarea", "noscript", "template", "iframe", "title", "xmp")}
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.IGNORECASE)
+#: A whole attribute, so that nothing within a value counts as a name.
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl",
@@ -40,6 +42,9 @@ UNWANTED = re.compile(
     r"comments?|disqus|respond|reply|replies|discussion|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|"
     r"footer|foot|masthead|toolbar|pagination|pager|search|skip|complementary|contentinfo|alert|form)(?:$|[\s_-])",
     re.IGNORECASE)
+#: Those of them that stand for what readers write, which can be longer than the article. "has-comments" tells of a wrapper.
+DISCUSSION = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:comments?|disqus|respond|reply|replies|discussion)"
+                        r"(?:$|[\s_-])(?!(?:open|closed|enabled|disabled)\b)", re.IGNORECASE)
 #: An open element of the key ends where one of these begins.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -48,29 +53,33 @@ SCOPES = {"ul", "ol", "table", "dl", "blockquote", "article", "section", "main",
 
 
 class Node:
-    __slots__ = ("name", "parent", "dropped", "score", "blocks")
+    __slots__ = ("name", "parent", "dropped", "unwanted", "discussion", "score", "blocks")
 
-    def __init__(self, name: str, parent: Node | None, dropped: bool):
-        self.name, self.parent, self.dropped = name, parent, dropped
+    def __init__(self, name: str, parent: Node | None, attributes: str = ""):
+        self.name, self.parent = name, parent
+        self.dropped = name in DROPPED or bool(parent and parent.dropped)
+        self.unwanted = self.discussion = False
         self.score = 0.0
         self.blocks: list[int] = []
-
-
-def _unwanted(name: str, attributes: str) -> bool:
-    if name in DROPPED:
-        return True
-    for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
-        key, value = key.lower(), value.strip("\"'")
-        if key == "hidden" or (key == "aria-hidden" and value.lower() == "true"):
-            return True
-        if key in ("class", "id", "role") and name not in ("html", "body", "article", "main") and UNWANTED.search(value):
-            return True
-    return False
+        for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
+            key, value = key.lower(), value.strip("\"'")
+            if key == "hidden" or (key == "aria-hidden" and value.lower() == "true"):
+                self.dropped = True
+            if key in ("class", "id", "role") and name not in ("html", "body", "article", "main") and UNWANTED.search(value):
+                self.unwanted = True
+                self.discussion |= bool(DISCUSSION.search(value))
+
+    def upwards(self) -> Iterator[Node]:
+        """The element and those around it."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
 
 
 def parse_blocks(source: str) -> list[tuple[str, int, Node]]:
     """The page's text blocks in order: text, length of the link text in it, and the element that holds it."""
-    root = Node("html", None, False)
+    root = Node("html", None)
     node, blocks, parts, linked, links = root, [], [], 0, 0
     inline: list[str] = []
 
@@ -122,20 +131,54 @@ def parse_blocks(source: str) -> list[tuple[str, int, Node]]:
                     up = up.parent
                 if up.name in SCOPES and name in CLOSED_BY.get(up.name, ()) and up.parent:
                     node = up.parent
-                node = Node(name, node, node.dropped or _unwanted(name, tag[4]))
+                node = Node(name, node, tag[4])
     flush()
     return blocks
 
 
+def paragraph_points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text)) if len(text) >= 25 else 0.0
+
+
+def without_unwanted(blocks: list[tuple[str, int, Node]]) -> list[tuple[str, int, Node]]:
+    """The blocks outside elements whose class, id or role names something else than an article.
+
+    Such a word can also stand on a wrapper around the article. So an element
+    stays if it holds main, the page's largest article or most of its points;
+    the last doesn't help an element beside a main or article, since an advert
+    can be longer than a short article. What readers write doesn't count for
+    any of this, unless the page has no other text than links.
+    """
+    around = [[node for node in holder.upwards() if node.unwanted] for _, _, holder in blocks]
+    if not any(around):
+        return blocks
+    said = [any(node.discussion for node in nodes) for nodes in around]
+    if all(by_readers or 2 * linked >= len(text) for (text, linked, _), by_readers in zip(blocks, said)):
+        said = [False] * len(blocks)
+    total, points = 0.0, defaultdict(float)
+    for (text, linked, holder), by_readers in zip(blocks, said):
+        if not by_readers:
+            # Short texts have no points, but tell which article is the largest.
+            worth = paragraph_points(text, linked) + len(text) / 1e6
+            total += worth
+            for node in holder.upwards():
+                points[node] += worth
+    largest = max((node for node in points if node.name == "article"), key=points.get, default=None)
+    known = [node for node in points if node is largest or node.name == "main"]
+    stay = {node for node in points if 2 * points[node] > total and (not known or any(up in known for up in node.upwards()))}
+    for node in known:
+        stay.update(node.upwards())
+    return [block for block, nodes in zip(blocks, around) if stay.issuperset(nodes)]
+
+
 def main_text(source: str | None) -> str:
     """The article's blocks joined by line feeds; empty if the page has no text."""
-    blocks = parse_blocks(source or "")
+    blocks = without_unwanted(parse_blocks(source or ""))
     if not blocks:
         return ""
     nodes: dict[int, Node] = {}
     for k, (text, linked, holder) in enumerate(blocks):
-        density = linked / len(text)
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - density) if len(text) >= 25 else 0.0
+        points = paragraph_points(text, linked)
         # Bare text of a container is a paragraph of that container.
         up = holder.parent if holder.name in ("p", "pre", "td", "h1", "h2", "h3", "h4", "h5", "h6", "li") else holder
         share = 1.0

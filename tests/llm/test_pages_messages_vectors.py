@@ -23,6 +23,28 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("wrapper", ["div style='overflow:hidden'", "div data-id=menu data-note='class=ad'", "div class='with-sidebar'",
+                                     "div id=has-comments", "div class='layout nav-left'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_keep_their_article(wrapper, inner):
+    comments = f"<div id=comments><article><p>{PARAGRAPH * 9}</p></article></div>"
+    page = f"<{wrapper}><{inner}><h1>Title</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></{inner}><div class=sidebar><p>{PARAGRAPH}</p></div>{comments}</div>"
+    assert main_text(page) == main_text(f"<body>{page}{comments}") == f"Title\n{PARAGRAPH}\n{PARAGRAPH}"
+
+
+def test_short_articles_keep_their_place():
+    comments = f"<div id=comments><article><p>{PARAGRAPH * 9}</p></article></div>"
+    assert main_text(f"<div class=with-sidebar><article><p>Nice photo!</p></article></div>{comments}") == "Nice photo!"
+    assert main_text(f"<div class=has-comments><article><p>{PARAGRAPH}</p></article>{comments}</div><p>Bye</p>") == PARAGRAPH
+    assert main_text(f"<div class=ad>{PARAGRAPH}</div><article><h1>Title</h1><p>Short.</p></article>") == "Title\nShort."
+    assert main_text(f"<main><h1>Title</h1><div class=with-sidebar><p>{PARAGRAPH}</p></div></main>") == f"Title\n{PARAGRAPH}"
+
+
+def test_hidden_elements_are_left_out():
+    hidden = "".join(f"<div {how}><article><p>{PARAGRAPH * 3}</p></article></div>" for how in ("hidden", "class=x hidden=''", "aria-hidden=true"))
+    assert main_text(f"{hidden}<div aria-hidden=false><p>{PARAGRAPH}</p></div>") == PARAGRAPH
+
+
 def test_links_outweigh_length():
     links = "".join(f"<p><a href='/{k}'>{PARAGRAPH}</a></p>" for k in range(20))
     assert main_text(f"<div>{links}</div><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>") == f"{PARAGRAPH}\n{PARAGRAPH}"
