@@ -2,9 +2,10 @@
 
 Every paragraph earns points for its length and its commas, less the share of
 it that is link text. It passes them to its parent and, halved at each step, to
-the ancestors above. The container with most points holds the article;
-siblings that score or read like a part of it are kept too. Menus, forms,
-adverts, notices and comments never take part.
+the ancestors above. The container with most points holds the article, or a
+part of it if an article or main element surrounds it, which is then kept whole
+but for lists of links. Siblings that score or read like a part are kept too.
+Menus, forms, adverts, notices and comments never take part.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr",
           "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot",
           "th", "thead", "tr", "ul"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that are never part of an article.
 DROPPED = {"head", "nav", "footer", "aside", "form", "button", "select", "option", "dialog", "menu", "svg", "canvas",
            "object", "audio", "video", "math", "label", "input"}
@@ -180,7 +182,7 @@ def main_text(source: str | None) -> str:
     for k, (text, linked, holder) in enumerate(blocks):
         points = paragraph_points(text, linked)
         # Bare text of a container is a paragraph of that container.
-        up = holder.parent if holder.name in ("p", "pre", "td", "h1", "h2", "h3", "h4", "h5", "h6", "li") else holder
+        up = holder.parent if holder.name in {"p", "pre", "td", "li"} | HEADINGS else holder
         share = 1.0
         while up:
             up.score += points * share
@@ -198,13 +200,17 @@ def main_text(source: str | None) -> str:
     if best.score == 0:
         return "\n".join(text for text, linked, _ in blocks if 2 * linked < len(text))
     kept = set(best.blocks)
-    for sibling in nodes.values():
-        if sibling.parent is best.parent and sibling is not best and best.parent is not None:
-            dense = density_of(sibling)
-            if (sibling.score * (1 - dense) >= max(10.0, best.score / 5)
-                    or (sibling.name == "p" and total_length(sibling) > 80 and dense < 0.25)
-                    or (sibling.name in ("h1", "header") and dense == 0 and sibling.blocks[-1] < best.blocks[0])):
-                kept.update(sibling.blocks)
+    around = [node for node in best.upwards() if node.name == "article"] or [node for node in best.upwards() if node.name == "main"]
+    whole = around[-1] if around else best
+    kept.update(k for k in whole.blocks if 2 * blocks[k][1] < len(blocks[k][0]) or blocks[k][2].name in HEADINGS)
+    for part in {best, whole}:
+        for sibling in nodes.values():
+            if sibling.parent is part.parent and sibling is not part and part.parent is not None:
+                dense = density_of(sibling)
+                if (sibling.score * (1 - dense) >= max(10.0, best.score / 5)
+                        or (sibling.name == "p" and total_length(sibling) > 80 and dense < 0.25)
+                        or (sibling.name in ("h1", "header") and dense == 0 and sibling.blocks[-1] < part.blocks[0])):
+                    kept.update(sibling.blocks)
     return "\n".join(blocks[k][0] for k in sorted(kept))
 
 

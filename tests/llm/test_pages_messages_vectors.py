@@ -45,6 +45,16 @@ def test_hidden_elements_are_left_out():
     assert main_text(f"{hidden}<div aria-hidden=false><p>{PARAGRAPH}</p></div>") == PARAGRAPH
 
 
+@pytest.mark.parametrize("outer", ["article", "main"])
+@pytest.mark.parametrize("inner", ["section", "div", "blockquote"])
+def test_articles_are_kept_whole(outer, inner):
+    long, short = ", ".join(["some made up words of a long paragraph"] * 8), ", ".join(["a shorter paragraph of some seventy characters, more or less"] * 2)
+    first = "".join(f"<p>{long}</p>" for _ in range(5))
+    page = (f"<div><p>Elsewhere</p></div><{outer}><h1>Title</h1><{inner}>{first}</{inner}><h2><a href='#b'>Second part</a></h2><p>Brief.</p>"
+            f"<ul><li>One<li>Two</ul><{inner}><p>{short}</p></{inner}><ul><li><a href='/t'>Tag</a></ul><div class=share><p>{short}</p></div></{outer}>")
+    assert main_text(page) == "\n".join(["Title", *[long] * 5, "Second part", "Brief.", "One", "Two", short])
+
+
 def test_links_outweigh_length():
     links = "".join(f"<p><a href='/{k}'>{PARAGRAPH}</a></p>" for k in range(20))
     assert main_text(f"<div>{links}</div><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>") == f"{PARAGRAPH}\n{PARAGRAPH}"
