@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import decontaminate, html_text, language_id, line_dedup, neighbours, packing, quality, records, simhash
+from jobscope.llm import (decontaminate, hard_negatives, html_text, language_id, line_dedup, neighbours, packing, quality, records, simhash,
+                          sketch_groups, vector_codes)
 from jobscope.plans.inputs import table_file
 from jobscope.session import run_path
 
@@ -81,3 +82,20 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 nearest other vectors of every vector whose vec_id is divisible by 50."""
     return neighbours.nearest_vectors(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their 2-word shingles, and which document of each group is kept."""
+    found = sketch_groups.similar_documents(read(spark, data_dir, "documents"), words=2, share=(80, 100))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def hard_negative_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every vector whose vec_id is divisible by 100, with every seventh label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read(spark, data_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes: the nearest entries of codebooks with 256 entries each."""
+    return vector_codes.compress_vectors(read(spark, data_dir, "embeddings"))
