@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,7 +52,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     words is one shingle; one without words, or NULL, has none.
     """
     for part in text_slices(texts):
-        for data, bounds in byte_blocks(pc.ascii_lower(part.cast(pa.large_string()))):
+        for data, bounds in byte_blocks(part):
+            data = np.where((data >= 65) & (data <= 90), data | 32, data)
             space = (data == 32) | ((data >= 9) & (data <= 13))
             starts, ends, at = word_spans(np.where(space, np.uint8(32), np.uint8(33)), bounds)
             hashes = mixed(span_hashes(data, starts, ends))
