@@ -1,13 +1,17 @@
 """Near-duplicate documents by bottom-k sketches.
 
 All shingles are hashed with one function. A document keeps the k smallest of its
-hashes, which are a random sample of its set. Inverted lists of the smallest of
-them bring together documents that may be alike. Within a list the overlap of
-two sketches estimates the similarity: the k smallest values of both together
-are a sample of the union, and their share in both sketches is that of the
+hashes, which are a random sample of its set. Inverted lists of retained values
+bring together documents that may be alike. Within a list the overlap of two
+sketches estimates the similarity: the k smallest values of both together are a
+sample of the union, and their share in both sketches is that of the
 intersection. Documents linked by estimates form candidate groups, in which the
 full sets are compared.
 
+Two sketches that overlap enough share one of their first values in any common
+order, so only the first ones have lists. The order puts the most frequent values
+last: what most documents say brings documents together only if they say little else.
+
 Documents with equal sets are one from the start. Lists and groups that are too
 large for a task are cut into blocks, and every pair of blocks is a task of its
 own. A task reports links that connect what belongs together, not all pairs.
@@ -26,11 +30,11 @@ from jobscope.llm.text import byte_blocks, in_small_batches, span_hashes, text_s
 from jobscope.operators.graph import connected_components
 
 #: Values in a sketch.
-KEPT = 128
-#: The smallest values of a sketch that have lists. Two sets that share 80 % have none of 10 in common once in ten million times.
-LISTED = 10
+KEPT = 64
 #: Standard errors by which an estimate may fall short.
 SLACK = 4.5
+#: How many values at most count as frequent and come last: those with at least this part of all entries.
+FREQUENT = 1 << 20
 #: Sketches and shingles that a task compares at once.
 LIST_ROWS = 4096
 GROUP_SHINGLES = 1 << 20
@@ -69,40 +73,41 @@ def grouped(owner: np.ndarray, values: np.ndarray, rows: int,
             similar: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """A label for each row: the least row that it is linked with, directly or by steps.
 
-    Row ``owner[i]`` holds ``values[i]``; owners ascend. ``similar`` gets a row, earlier rows that
-    share values with it, and how many they share, and says which of them are linked with it.
+    Row ``owner[i]`` holds ``values[i]``; owners ascend. ``similar`` gets a row, others that share
+    values with it, and how many they share, and says which of them are linked with it.
+    Each group is followed from its first row; rows already in a group aren't compared again.
     """
     order = np.argsort(values, kind="stable")
-    _, place, sizes = np.unique(values[order], return_inverse=True, return_counts=True)
-    shared = np.zeros(len(values), bool)
-    shared[order] = (sizes > 1)[place]
-    # Positions of a value's owners among all, for the entries whose value has several.
-    holders, first = owner[order], np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    start, rank = np.zeros(len(values), np.int64), np.zeros(len(values), np.int64)
-    start[order], rank[order] = first[place], np.arange(len(values)) - first[place]
-    used = np.flatnonzero(shared & (rank > 0))
-    label = np.arange(rows)
-    edges = np.searchsorted(owner[used], np.arange(rows + 1))
-    for row in np.flatnonzero(np.diff(edges)).tolist():
-        own = used[edges[row]:edges[row + 1]]
-        # The earlier owners of a value stand before this one.
-        counts = rank[own]
-        at = np.repeat(start[own] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-        others, common = np.unique(holders[at], return_counts=True)
-        if len(others) and others[-1] == row:
-            others, common = others[:-1], common[:-1]
-        if not len(others):
+    keys, holders = values[order], owner[order]
+    repeated = np.concatenate([[False], keys[1:] == keys[:-1]])
+    shared = repeated | np.append(repeated[1:], False)
+    keys, holders = keys[shared], holders[shared]
+    mine = np.zeros(len(values), bool)
+    mine[order[shared]] = True
+    edges, own = np.searchsorted(owner[mine], np.arange(rows + 1)), values[mine]
+    label, free = np.arange(rows), np.diff(edges) > 0
+    left = before = int(free.sum())
+    for seed in np.flatnonzero(free).tolist():
+        if not free[seed]:
             continue
-        # One row of every group is tried first, the one that shares most; the rest only if that fails.
-        by_most = np.lexsort((-common, label[others]))
-        ahead = by_most[np.flatnonzero(np.diff(label[others][by_most], prepend=-1))]
-        joined = label[others[ahead]][similar(row, others[ahead], common[ahead])]
-        rest = np.flatnonzero(~np.isin(label[others], joined))
-        if len(rest) > len(ahead) - len(joined):
-            joined = np.union1d(joined, label[others[rest]][similar(row, others[rest], common[rest])])
-        if len(joined):
-            label[np.isin(label, joined)] = joined.min()
-            label[row] = joined.min()
+        free[seed] = False
+        left -= 1
+        queue = [seed]
+        while queue and left:
+            row = queue.pop()
+            if 2 * left < before:
+                still = free[holders]
+                keys, holders, before = keys[still], holders[still], left
+            held = own[edges[row]:edges[row + 1]]
+            first, last = np.searchsorted(keys, held), np.searchsorted(keys, held, "right")
+            sizes = last - first
+            found = holders[np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+            others, common = np.unique(found[free[found]], return_counts=True)
+            if len(others):
+                linked = others[similar(row, others, common)]
+                label[linked], free[linked] = seed, False
+                left -= len(linked)
+                queue += linked.tolist()
     return label
 
 
@@ -112,21 +117,49 @@ def _links(ids: np.ndarray, label: np.ndarray) -> pa.Table:
 
 
 def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
-    """Per row: doc_id, a hash of its text, the number of shingles, a digest of the set, its least hashes and its sketch."""
+    """Per row: doc_id, a hash of its text, the number of shingles, a digest of the set, and its sketch in ascending order."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, heads, sketches = [], [], [], []
+            sizes, digests, sketches = [], [], []
             for own in shingle_sets(batch["text"], words):
                 sizes.append(len(own))
                 digests.append(b"".join(mixed(own + np.uint64(k)).sum(dtype=np.uint64).tobytes() for k in (1, 2)))
-                heads.append(own[:LISTED].view(np.int64))
-                sketches.append((own[:KEPT] >> np.uint64(32)).astype("<u4").tobytes())
+                sketches.append(own[:KEPT].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["copy"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(heads, pa.list_(pa.int64())), pa.array(sketches, pa.binary())], ["doc_id", "copy", "n", "digest", "heads", "sketch"])
+                 pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "copy", "n", "digest", "sketch"])
 
     return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text")
-            .mapInArrow(sketch, "doc_id long, copy long, n long, digest binary, heads array<long>, sketch binary"))
+            .mapInArrow(sketch, "doc_id long, copy long, n long, digest binary, sketch array<long>"))
+
+
+def least_estimate(union: np.ndarray, share: float) -> np.ndarray:
+    """What two sketches with a union of that size surely reach if the sets share ``share`` of it."""
+    # Sampling without replacement: an estimate from a whole union has no error.
+    error = np.sqrt(share * (1 - share) / KEPT * np.maximum(0, union - KEPT) / np.maximum(1, union - 1))
+    return share - SLACK * error - 1e-9
+
+
+def with_listed(sets: DataFrame, share: float) -> DataFrame:
+    """``sets`` with the values under which each is listed, and its sketch in short."""
+    many = max(3, -(-sets.count() * KEPT // FREQUENT))
+    often = sets.select(F.explode("sketch").alias("value")).groupBy("value").count().filter(F.col("count") >= many).select("value").toArrow()
+    frequent = sets.sparkSession.sparkContext.broadcast(np.append(np.sort(often["value"].to_numpy()), np.iinfo(np.int64).max))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["n"].to_numpy()
+            overlap = np.ceil(least_estimate(sizes / share, share) * np.minimum(sizes, KEPT)).astype(int)
+            first, short, every = [], [], batch["sketch"].flatten().to_numpy()
+            often = frequent.value[np.searchsorted(frequent.value[:-1], every)] == every
+            edges = np.cumsum(np.minimum(sizes, KEPT))[:-1]
+            for own, last, least in zip(np.split(every, edges), np.split(often, edges), overlap.tolist(), strict=True):
+                first.append(np.concatenate([own[~last], own[last]])[:len(own) - max(1, least) + 1])
+                short.append((own.view(np.uint64) >> np.uint64(32)).astype("<u4").tobytes())
+            yield pa.RecordBatch.from_arrays([batch["v"], batch["n"], pa.array(first, pa.list_(pa.int64())), pa.array(short, pa.binary())],
+                                             ["v", "n", "listed", "sketch"])
+
+    return sets.select("v", "n", "sketch").mapInArrow(listed, "v long, n long, listed array<long>, sketch binary")
 
 
 def union_estimates(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -157,9 +190,11 @@ def _salted(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def candidate_links(sets: DataFrame, share: float) -> DataFrame:
     """Links between sets whose sketches suggest a similarity of ``share`` or more, directly or by steps."""
-    lists = sets.select("v", F.explode("heads").alias("value"))
-    several = lists.groupBy("value").count().filter("count > 1").withColumn("_parts", F.ceil(F.col("count") / LIST_ROWS)).drop("count")
-    rows = lists.join(several, "value").join(sets.select("v", "n", "sketch"), "v")
+    sets = with_listed(sets, share).checkpoint()
+    lists = sets.select("v", F.explode("listed").alias("value"))
+    several = lists.groupBy("value").count().filter("count > 1").select("value", F.ceil(F.col("count") / LIST_ROWS).alias("_parts"))
+    rows = lists.join(several, "value").checkpoint()
+    tasks = 1 + rows.count() // LIST_ROWS
 
     def compare(task: pa.Table) -> pa.Table:
         task = task.combine_chunks()
@@ -169,10 +204,7 @@ def candidate_links(sets: DataFrame, share: float) -> DataFrame:
         values = np.concatenate(sketches).astype(np.uint64) + _salted(task["key"].to_numpy(), lengths)
 
         def similar(row: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
-            union = (sizes[row] + sizes[others]) / (1 + share)
-            # Sampling without replacement: an estimate from a whole union has no error.
-            error = np.sqrt(share * (1 - share) / KEPT * np.maximum(0, union - KEPT) / np.maximum(1, union - 1))
-            least = share - SLACK * error - 1e-9
+            least = least_estimate((sizes[row] + sizes[others]) / (1 + share), share)
             fits = ((np.minimum(sizes[row], sizes[others]) >= share * np.maximum(sizes[row], sizes[others]) - 1e-9)
                     & (common >= least * np.minimum(KEPT, np.maximum(sizes[row], sizes[others]))))
             at = np.flatnonzero(fits)
@@ -181,7 +213,8 @@ def candidate_links(sets: DataFrame, share: float) -> DataFrame:
 
         return _links(ids, grouped(np.repeat(np.arange(len(ids)), lengths), values, len(ids), similar))
 
-    return _dealt(rows, "value", "_parts", 1 + sets.count() // LIST_ROWS).groupBy("task").applyInArrow(compare, LINKS)
+    dealt = _dealt(rows, "value", "_parts", tasks).join(sets.drop("listed"), "v")
+    return dealt.groupBy("task").applyInArrow(compare, LINKS)
 
 
 def verified_links(docs: DataFrame, groups: DataFrame, words: int, share: tuple[int, int]) -> DataFrame:
@@ -217,8 +250,8 @@ def similar_documents(docs: DataFrame, words: int = 5, share: tuple[int, int] =
     """
     prints = sketch_documents(docs, words).checkpoint()
     sets = (prints.filter((F.col("n") > 0) & F.col("doc_id").isNotNull()).groupBy("digest")
-            .agg(F.min(F.struct("doc_id", "copy")).alias("_first"), *[F.first(c).alias(c) for c in ("n", "heads", "sketch")])
-            .select(F.monotonically_increasing_id().alias("v"), "digest", "_first.*", "n", "heads", "sketch").checkpoint())
+            .agg(F.min(F.struct("doc_id", "copy")).alias("_first"), *[F.first(c).alias(c) for c in ("n", "sketch")])
+            .select(F.monotonically_increasing_id().alias("v"), "digest", "_first.*", "n", "sketch").checkpoint())
 
     def components(links: DataFrame) -> DataFrame:
         links = links.filter("src != dst").distinct().checkpoint()
