@@ -30,7 +30,7 @@ from jobscope.llm.text import byte_blocks, in_small_batches, span_hashes, text_s
 from jobscope.operators.graph import connected_components
 
 #: Values in a sketch.
-KEPT = 64
+KEPT = 48
 #: Standard errors by which an estimate may fall short.
 SLACK = 4.5
 #: How many values at most count as frequent and come last: those with at least this part of all entries.
@@ -38,6 +38,8 @@ FREQUENT = 1 << 20
 #: Sketches and shingles that a task compares at once.
 LIST_ROWS = 4096
 GROUP_SHINGLES = 1 << 20
+#: Up to so many documents in candidate groups, of five numbers each, every task is told of them; beyond, texts are shuffled to them.
+TOLD = 1 << 20
 LINKS = "src long, dst long"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -226,7 +228,8 @@ def verified_links(docs: DataFrame, groups: DataFrame, words: int, share: tuple[
     tasks = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // GROUP_SHINGLES
     parts = sizes.select("label", F.ceil(F.col("n") / GROUP_SHINGLES).alias("_parts"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"), "text")
-    rows = texts.join(groups.join(parts, "label").drop("n"), ["doc_id", "copy"]).select("v", "label", "_parts", "text")
+    wanted = groups.join(parts, "label").drop("n")
+    rows = texts.join(F.broadcast(wanted) if groups.count() <= TOLD else wanted, ["doc_id", "copy"]).select("v", "label", "_parts", "text")
 
     def compare(task: pa.Table) -> pa.Table:
         task = task.combine_chunks()
