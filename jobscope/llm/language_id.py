@@ -122,5 +122,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     Columns of ``docs`` with those names are replaced. Every row is returned,
     repeated ones too; an empty table gives an empty result.
     """
-    found = in_small_batches(docs).withColumn("_found", language_of(F.col("text"), model, min_score))
-    return found.withColumns({k: F.col(f"_found.{k}") for k in ("language", "score", "ambiguous")}).drop("_found")
+    found = in_small_batches(docs).select(F.struct("*").alias("row"), language_of(F.col("text"), model, min_score).alias("found"))
+    row = F.col("row")
+    for name in ("language", "score", "ambiguous"):
+        row = row.withField(name, F.col(f"found.{name}"))
+    return found.select(row.alias("row")).select("row.*")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.text import in_small_batches
+from jobscope.llm.text import in_small_batches, release_memory
 
 LINE = "doc long, copy long, line long, rank long, ahead int, back int"
 PLACE = ["doc", "copy", "line"]
@@ -53,6 +53,8 @@ def line_sequence(docs: DataFrame, min_words: int) -> DataFrame:
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)],
                                                  ["doc", "copy", "line", "rank", "ahead", "back"])
+            del parts
+            release_memory()
 
     return in_small_batches(docs).select(*_keys(), "text").mapInArrow(lines, LINE)
 
@@ -129,8 +131,8 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
                 kept.append(text)
             yield pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(gone, pa.int64())], ["text", "removed"])
 
-    doc, copy = _keys()
-    found = (docs.withColumns({"_doc": doc, "_copy": copy})
-             .join(copies.withColumnsRenamed({"doc": "_doc", "copy": "_copy"}), ["_doc", "_copy"], "left")
-             .withColumn("_cut", F.arrow_udf(cut, "struct<text: string, removed: long>")("text", "_runs")))
-    return found.withColumns({"text": F.col("_cut.text"), "removed_lines": F.col("_cut.removed")}).drop("_doc", "_copy", "_runs", "_cut")
+    # The row travels as one column, so that no name in it can clash with those of the join.
+    found = (docs.select(*_keys(), F.struct("*").alias("row")).join(copies, ["doc", "copy"], "left")
+             .withColumn("cut", F.arrow_udf(cut, "struct<text: string, removed: long>")("row.text", "_runs")))
+    return (found.select(F.col("row").withField("text", F.col("cut.text")).withField("removed_lines", F.col("cut.removed")).alias("row"))
+            .select("row.*"))

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from jobscope.llm.text import in_small_batches
+from jobscope.llm.text import in_small_batches, release_memory
 from jobscope.llm.tokens import encoder_of
 
-MAX_OPEN = 4096
-WINDOWS_OUT = 1000
+#: Finished windows that are returned at once, and bytes of text that are read at once: both lie in memory beside the open windows.
+WINDOWS_OUT = 250
+BATCH_BYTES = 1 << 20
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 Piece = tuple  # doc_id, start, ids, doc_tokens
@@ -28,8 +29,8 @@ Piece = tuple  # doc_id, start, ids, doc_tokens
 class Packer:
     """Windows by fill level; ``full`` holds finished windows as lists of pieces."""
 
-    def __init__(self, size: int):
-        self.size = size
+    def __init__(self, size: int, max_open: int):
+        self.size, self.max_open = size, max_open
         self.counts = np.zeros(size + 1, np.int64)
         self.levels: list[list[list[Piece]]] = [[] for _ in range(size + 1)]
         self.full: list[list[Piece]] = []
@@ -54,7 +55,7 @@ class Packer:
         window = self.levels[level].pop() if level else []
         window.append(piece)
         self._keep(window, level, level + length)
-        if self.counts.sum() > MAX_OPEN:
+        if self.counts.sum() > self.max_open:
             self.close(keep_last=True)
 
     def _keep(self, window: list[Piece], before: int, fill: int) -> None:
@@ -107,7 +108,7 @@ def _rows(windows: list[list[Piece]], first_id: int) -> pa.RecordBatch:
                                       ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 1024, max_open: int = 4096) -> DataFrame:
     """One row per piece: which ids of a document lie where in which sequence of up to ``size`` ids.
 
     ``tokenizer`` is the path of a file of the tokenizers library on every
@@ -117,9 +118,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
     ``offset`` its place in the sequence. Every partition packs its own
     documents; only its last sequence may be short. Rows without doc_id and
     repeated rows are packed like others; other columns play no part.
+
+    ``max_open`` bounds the memory of a task: so many windows of ``size`` ids may be partly
+    filled. If rests never fit together and there are more, the emptiest are cut up to
+    fill the others, which loses and pads nothing but cuts more documents. Prose of mixed
+    lengths keeps about as many windows open as a sequence has ids, so its packing
+    doesn't depend on the bound.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = encoder_of(tokenizer), Packer(size)
+        encoder, packer = encoder_of(tokenizer), Packer(size, max_open)
         next_id = TaskContext.get().partitionId() << 40
         end = np.array([end_id], "<u4")
         for batch in batches:
@@ -131,5 +138,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 102
                     packer.full = []
         packer.close()
         yield _rows(packer.full, next_id)
+        del packer
+        release_memory()
 
-    return in_small_batches(docs).select("doc_id", "text").mapInArrow(pack, PIECES)
+    return in_small_batches(docs, BATCH_BYTES).select("doc_id", "text").mapInArrow(pack, PIECES)

@@ -175,14 +175,14 @@ def fingerprint_links(prints: DataFrame, bound: int, shard_rows: int = 20_000, s
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Per row of ``docs``: doc_id, fingerprint and component_id, the least doc_id that links lead to.
+    """Per row of ``docs``: doc_id, fingerprint, component_id, the least doc_id that links lead to, and a hash of the text.
 
     Fingerprints within ``max_bits`` bits are linked. Texts without words
     share fingerprint 0. A row without doc_id links nothing and has a NULL
     component_id. Rows that repeat a doc_id are all returned. Other columns
     of ``docs`` play no part. An empty table gives an empty result.
     """
-    prints = in_small_batches(docs).select("doc_id", fingerprint_of(F.col("text"), words).alias("fingerprint")).checkpoint()
+    prints = in_small_batches(docs).select("doc_id", fingerprint_of(F.col("text"), words).alias("fingerprint"), F.xxhash64("text").alias("text_hash")).checkpoint()
     firsts = (prints.filter(F.col("doc_id").isNotNull())
               .groupBy("fingerprint").agg(F.min("doc_id").alias("id")).checkpoint())
     links = fingerprint_links(firsts, max_bits).distinct().checkpoint()
@@ -192,4 +192,4 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) ->
                .select("fingerprint", F.coalesce("label", "id").alias("component_id")))
     return (prints.join(classes, "fingerprint", "left")
             .select("doc_id", "fingerprint",
-                    F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+                    F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), "text_hash"))

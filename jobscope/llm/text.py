@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +21,20 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, whose session from now on passes at most ``BATCH_BYTES`` at once to Python (or one row, if longer)."""
-    docs.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+def in_small_batches(docs: DataFrame, size: int = BATCH_BYTES) -> DataFrame:
+    """``docs``, whose session from now on passes at most ``size`` bytes at once to Python (or one row, if longer)."""
+    docs.sparkSession.conf.set(BATCH_SETTING, str(size))
     return docs
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker process goes on to the tasks of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, size: int = 2 * BLOCK_BYTES) -> Iterator[pa.Array]:
     """Parts of an array of about ``size`` bytes each, so that work on one needs little memory."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -34,7 +43,7 @@ def text_slices(texts: pa.Array, size: int = 2 * BLOCK_BYTES) -> Iterator[pa.Arr
         last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right")))
         yield texts.slice(first, last - first)
         first = last
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def byte_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from jobscope.llm.text import release_memory
+
 BLOCK_BYTES = 8 << 20
 #: Starts a piece that follows the one before it without a space.
 GLUE = "\0"
@@ -105,7 +107,7 @@ class PieceEncoder:
             if len(part):
                 for k, ids in zip(part, self._encode_pieces(texts.take(pa.array(part))), strict=True):
                     found[k] = ids
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return found
 
     def _encode_pieces(self, texts: pa.Array) -> list[np.ndarray]:

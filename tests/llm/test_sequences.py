@@ -85,9 +85,8 @@ def test_packing_loses_nothing_and_pads_one_sequence_per_partition(docs):
     assert zlib.crc32(b"".join(i for _, i in long)) == zlib.crc32(np.array(tokens.encode(TEXTS[14]).ids + [0], "<u4").tobytes())
 
 
-def test_packer_stays_small_when_rests_never_fit(monkeypatch):
-    monkeypatch.setattr(packing, "MAX_OPEN", 20)
-    packer = packing.Packer(100)
+def test_packer_stays_small_when_rests_never_fit():
+    packer = packing.Packer(100, max_open=20)
     for k in range(500):
         packer.add(k, np.full(60, k, np.uint32))
     assert packer.counts.sum() <= 20
