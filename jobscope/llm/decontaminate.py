@@ -34,12 +34,12 @@ def normalise(texts: pa.Array) -> pa.Array:
     return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.string()).fill_null("")), r"[^\pL\pM\pN]+", " "), " ")
 
 
-def shingle_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of five words within a text, and the text that each is from."""
+def shingle_hashes(data: np.ndarray, bounds: np.ndarray, words: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``words`` words within a text, and the text that each is from."""
     starts, ends, at = word_spans(data, bounds)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(at))
-    within = np.flatnonzero(text[SHINGLE - 1:] == text[:len(text) - SHINGLE + 1]) if len(text) >= SHINGLE else np.zeros(0, int)
-    hashes = span_hashes(data, starts[within], ends[within + SHINGLE - 1])
+    within = np.flatnonzero(text[words - 1:] == text[:len(text) - words + 1]) if len(text) >= words else np.zeros(0, int)
+    hashes = span_hashes(data, starts[within], ends[within + words - 1])
     return (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9), text[within]
 
 
@@ -55,19 +55,22 @@ class ItemSketches:
     values: np.ndarray  # sorted sketch hashes
     owners: np.ndarray  # the item of each
     present: np.ndarray  # a bit filter of the values
+    lengths: list[int]  # in words, of the shingles that occur
     share: float
 
     @staticmethod
     def of(items: list[tuple[int, str]], share: float) -> ItemSketches:
-        """Items with fewer than five words, and so without a shingle, are left out: they say too little."""
+        """An item with fewer than five words is one shingle; one without words is left out."""
         texts = normalise(pa.array([t for _, t in items], pa.string()))
-        ids, shingles, values, owners = [], [], [], []
+        ids, shingles, values, owners, lengths = [], [], [], [], set()
         for (item_id, _), text in zip(items, texts.to_pylist(), strict=True):
             words = text.split()
-            own = sorted({" ".join(words[k:k + SHINGLE]) for k in range(len(words) - SHINGLE + 1)})
-            if not own:
+            length = min(SHINGLE, len(words))
+            if not length:
                 continue
-            hashes = np.unique(np.concatenate([shingle_hashes(*b)[0] for b in byte_blocks(pa.array([text]))]))
+            own = sorted({" ".join(words[k:k + length]) for k in range(len(words) - length + 1)})
+            lengths.add(length)
+            hashes = np.unique(np.concatenate([shingle_hashes(*b, length)[0] for b in byte_blocks(pa.array([text]))]))
             partition = (1 << len(own).bit_length()) - 1
             kept = hashes[:sketch_size(partition, share)]
             values.append(kept)
@@ -78,11 +81,11 @@ class ItemSketches:
         order = np.argsort(values, kind="stable")
         present = np.zeros(1 << FILTER_BITS, bool)
         present[values >> np.uint64(64 - FILTER_BITS)] = True
-        return ItemSketches(ids, shingles, values[order], owners[order], present, share)
+        return ItemSketches(ids, shingles, values[order], owners[order], present, sorted(lengths), share)
 
     def candidates(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Distinct (text, item) pairs that share a sketch hash."""
-        hashes, text = shingle_hashes(data, bounds)
+        hashes, text = (np.concatenate(x) for x in zip(*(shingle_hashes(data, bounds, n) for n in self.lengths or [SHINGLE]), strict=True))
         maybe = np.flatnonzero(self.present[hashes >> np.uint64(64 - FILTER_BITS)])
         hashes, text = hashes[maybe], text[maybe]
         first, last = np.searchsorted(self.values, hashes), np.searchsorted(self.values, hashes, "right")

@@ -25,6 +25,8 @@ TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[(.*?)\]\]>|<[!?][^>]*>|<(/?)([a-
                  re.DOTALL)
 RAW_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE)
            for name in ("script", "style", "textarea", "noscript", "template", "iframe", "title", "xmp")}
+#: Elements within a line whose content isn't text to read. They don't end the paragraph around them.
+SKIPPED_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("svg", "canvas", "object", "audio", "video", "button", "select")}
 #: A whole attribute, so that nothing within a value counts as a name.
 ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
@@ -35,8 +37,7 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "cente
           "th", "thead", "tr", "ul"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that are never part of an article.
-DROPPED = {"head", "nav", "footer", "aside", "form", "button", "select", "option", "dialog", "menu", "svg", "canvas",
-           "object", "audio", "video", "math", "label", "input"}
+DROPPED = {"head", "nav", "footer", "aside", "dialog", "menu"}
 #: What a class, id or role says of an element that isn't part of an article.
 UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|consent|gdpr|"
@@ -60,7 +61,9 @@ class Node:
     def __init__(self, name: str, parent: Node | None, attributes: str = ""):
         self.name, self.parent = name, parent
         self.dropped = name in DROPPED or bool(parent and parent.dropped)
-        self.unwanted = self.discussion = False
+        # A form can hold the whole page, and a header the title of an article.
+        self.unwanted = name == "form" or (name == "header" and not any(up.name in ("article", "main") for up in (parent.upwards() if parent else ())))
+        self.discussion = False
         self.score = 0.0
         self.blocks: list[int] = []
         for key, value in ATTRIBUTE.findall(attributes) if attributes else ():
@@ -112,6 +115,9 @@ def parse_blocks(source: str) -> list[tuple[str, int, Node]]:
         if not closing and name in RAW_END:
             stop = RAW_END[name].search(source, at)
             at = stop.end() if stop else end
+        elif not closing and name in SKIPPED_END:
+            stop = SKIPPED_END[name].search(source, at)
+            at = stop.end() if stop and not tag[4].rstrip().endswith("/") else at
         elif name == "br":
             parts.append(" ")
         elif name == "a":
@@ -143,7 +149,7 @@ def paragraph_points(text: str, linked: int) -> float:
 
 
 def without_unwanted(blocks: list[tuple[str, int, Node]]) -> list[tuple[str, int, Node]]:
-    """The blocks outside elements whose class, id or role names something else than an article.
+    """The blocks outside forms, site headers and elements whose class, id or role names something else than an article.
 
     Such a word can also stand on a wrapper around the article. So an element
     stays if it holds main, the page's largest article or most of its points;
@@ -202,14 +208,14 @@ def main_text(source: str | None) -> str:
     kept = set(best.blocks)
     around = [node for node in best.upwards() if node.name == "article"] or [node for node in best.upwards() if node.name == "main"]
     whole = around[-1] if around else best
-    kept.update(k for k in whole.blocks if 2 * blocks[k][1] < len(blocks[k][0]) or blocks[k][2].name in HEADINGS)
+    kept.update(k for k in whole.blocks if 2 * blocks[k][1] < len(blocks[k][0]) or blocks[k][2].name in {"p"} | HEADINGS)
     for part in {best, whole}:
         for sibling in nodes.values():
             if sibling.parent is part.parent and sibling is not part and part.parent is not None:
                 dense = density_of(sibling)
                 if (sibling.score * (1 - dense) >= max(10.0, best.score / 5)
                         or (sibling.name == "p" and total_length(sibling) > 80 and dense < 0.25)
-                        or (sibling.name in ("h1", "header") and dense == 0 and sibling.blocks[-1] < part.blocks[0])):
+                        or (sibling.name == "h1" and dense == 0 and sibling.blocks[-1] < part.blocks[0])):
                     kept.update(sibling.blocks)
     return "\n".join(blocks[k][0] for k in sorted(kept))
 

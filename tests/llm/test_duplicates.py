@@ -114,9 +114,10 @@ def test_benchmark_items_match_exact_containment(spark):
             own[rng.randrange(len(own))] = "changed" if k % 3 == 2 else "Gamma,"
         docs.append((k, " ".join(words + [w.upper() for w in own] + words[:9])))
     docs += [(200, None), (201, ""), (0, docs[0][1])]
-    shingles = lambda t: set(zip(*(re.sub(r"[\W_]+", " ", (t or "").lower()).split()[k:] for k in range(5)), strict=False))
-    expected = sorted((d, i) for d, t in docs for i, own in ((i, shingles(x)) for i, x in items)
-                      if own and len(own & shingles(t)) >= 0.8 * len(own) - 1e-9)
+    words_of = lambda t: re.sub(r"[\W_]+", " ", (t or "").lower()).split()
+    shingles = lambda t, n: set(zip(*(words_of(t)[k:] for k in range(n)), strict=False))
+    expected = sorted((d, i) for d, t in docs for i, own, n in ((i, shingles(x, n), n) for i, x in items for n in [min(5, len(words_of(x)))] if n)
+                      if len(own & shingles(t, n)) >= 0.8 * len(own) - 1e-9)
     tables = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int"), spark.createDataFrame(items, "item_id long, text string")
     assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.find_benchmark_items(*tables).collect()) == expected
     kept = {r["doc_id"] for r in decontaminate.drop_contaminated(*tables).collect()}

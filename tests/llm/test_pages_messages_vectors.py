@@ -55,6 +55,29 @@ def test_articles_are_kept_whole(outer, inner):
     assert main_text(page) == "\n".join(["Title", *[long] * 5, "Second part", "Brief.", "One", "Two", short])
 
 
+def test_site_headers_go_and_article_headers_stay():
+    article = f"<article><header><h1>Title</h1><p>By Ann</p></header><p>{PARAGRAPH}</p></article>"
+    assert main_text(f"<header><p>Acme Daily News</p></header>{article}") == f"Title\nBy Ann\n{PARAGRAPH}"
+    assert main_text(f"<header><h2>Acme Daily News</h2></header><div><p>{PARAGRAPH}</p></div>") == PARAGRAPH
+
+
+def test_linked_paragraphs_of_an_article_stay():
+    linked = "<a href='/r'>The full report of the committee, with all its figures,</a> is out."
+    page = f"<article><section><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></section><p>{linked}</p><ul><li><a href='/t'>Tag</a></ul></article>"
+    assert main_text(page) == f"{PARAGRAPH}\n{PARAGRAPH}\nThe full report of the committee, with all its figures, is out."
+
+
+@pytest.mark.parametrize(("inline", "text"), [("<svg viewBox='0 0 1 1'><title>Icon</title><path d='M0'/></svg>", ""), ("<svg/>", ""), ("<math><mi>x</mi>=<mn>2</mn></math>", "x=2"),
+                                              ("<label>so called</label>", "so called"), ("<button>Copy</button>", ""), ("<input type=text>", "")])
+def test_inline_elements_do_not_split_a_paragraph(inline, text):
+    assert main_text(f"<article><p>{PARAGRAPH} Here {inline} goes on.</p></article>") == f"{PARAGRAPH} Here {text} goes on.".replace("  ", " ")
+
+
+def test_a_form_around_the_page_keeps_its_article():
+    assert main_text(f"<form id=aspnet><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div><form><p>Sign up</p></form></form>").startswith(f"{PARAGRAPH}\n{PARAGRAPH}")
+    assert main_text(f"<article><p>{PARAGRAPH}</p></article><form><p>{PARAGRAPH}</p><input></form>") == PARAGRAPH
+
+
 def test_links_outweigh_length():
     links = "".join(f"<p><a href='/{k}'>{PARAGRAPH}</a></p>" for k in range(20))
     assert main_text(f"<div>{links}</div><div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>") == f"{PARAGRAPH}\n{PARAGRAPH}"
