@@ -193,9 +193,12 @@ def _salted(keys: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def candidate_links(sets: DataFrame, share: float) -> DataFrame:
     """Links between sets whose sketches suggest a similarity of ``share`` or more, directly or by steps."""
     sets = with_listed(sets, share).checkpoint()
-    lists = sets.select("v", F.explode("listed").alias("value"))
-    several = lists.groupBy("value").count().filter("count > 1").select("value", F.ceil(F.col("count") / LIST_ROWS).alias("_parts"))
-    rows = lists.join(several, "value").checkpoint()
+    lists = sets.select("v", "n", F.explode("listed").alias("value"))
+    # Most lists hold two sets, which are unlike if one is much larger.
+    several = (lists.groupBy("value").agg(F.count("*").alias("count"), F.min("n").alias("least"), F.max("n").alias("most"))
+               .filter((F.col("count") > 2) | ((F.col("count") == 2) & (F.col("least") >= (share - 1e-9) * F.col("most"))))
+               .select("value", F.ceil(F.col("count") / LIST_ROWS).alias("_parts")))
+    rows = lists.drop("n").join(several, "value").checkpoint()
     tasks = 1 + rows.count() // LIST_ROWS
 
     def compare(task: pa.Table) -> pa.Table:
