@@ -12,14 +12,14 @@ import argparse
 import inspect
 import sys
 
-from jobscope.plans import batch_jobs, feed_jobs, stream_jobs, summaries
+from jobscope.plans import batch_jobs, feed_jobs, seeker_jobs, stream_jobs, summaries
 from jobscope.session import build_session
 
 
 def jobs() -> dict:
     """Every public ``job(spark, data_dir)`` of the plans modules, by name."""
     found = {}
-    for module in (batch_jobs, summaries, feed_jobs, stream_jobs):
+    for module in (batch_jobs, summaries, feed_jobs, seeker_jobs, stream_jobs):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue

@@ -14,6 +14,11 @@ HEAT_MAP_COLUMNS = ["job_count", "avg_duration_days", "remote_job_count", "uniqu
                     "top_job_type", "most_common_job_type"]
 
 
+def requested(postings: DataFrame, requests: DataFrame) -> DataFrame:
+    """The postings of locations that are asked for, so that a lookup aggregates no others."""
+    return postings.join(requests.select(F.col("location").alias("job_location")).distinct(), "job_location", "left_semi")
+
+
 def lookup_locations(heat_map: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer each request from the heat map by exact key; non-ok rows carry NULL metrics.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions import avg_as_float, duration_days, has_location, is_open, leading_date
@@ -149,6 +149,34 @@ COMPANY_HIRING_TREND_SQL = (
 )
 
 
+def posting_survival(postings: DataFrame) -> DataFrame:
+    """Per job level and age in days at which postings closed: those at risk, closed, and the share still open after it.
+
+    A posting with status 'f' closed at its age; one with 't' is only known to have stayed open
+    until then, so it counts among those at risk up to its age (the Kaplan-Meier estimate).
+    Windows run over one row per level and age.
+    """
+    ages = (postings.filter(F.col("job_level").isNotNull() & F.col("is_being_worked").isin("t", "f"))
+            .select("job_level", duration_days().alias("age_days"), (~is_open()).cast("long").alias("closed")).filter(F.col("age_days") >= 0)
+            .groupBy("job_level", "age_days").agg(F.sum("closed").alias("closed"), F.count("*").alias("_rows")))
+    older = Window.partitionBy("job_level").orderBy(F.desc("age_days"))
+    up_to = Window.partitionBy("job_level").orderBy("age_days")
+    return (ages.withColumn("at_risk", F.sum("_rows").over(older)).filter(F.col("closed") > 0)
+            .select("job_level", "age_days", "at_risk", "closed",
+                    F.product(1 - F.col("closed") / F.col("at_risk")).over(up_to).alias("open_share")))
+
+
+POSTING_SURVIVAL_SQL = (
+    "WITH ages AS (SELECT job_level, CAST(datediff('day', " + _FS + ", " + _LP + ") AS INTEGER) AS age_days, "
+    "is_being_worked = 'f' AS closed FROM job_postings WHERE job_level IS NOT NULL AND is_being_worked IN ('t', 'f')), "
+    "ends AS (SELECT job_level, age_days, count(*) AS closed FROM ages WHERE closed AND age_days >= 0 GROUP BY ALL), "
+    "risk AS (SELECT e.job_level, e.age_days, count(*) AS at_risk, any_value(e.closed) AS closed "
+    "FROM ends e JOIN ages a ON a.job_level = e.job_level AND a.age_days >= e.age_days GROUP BY ALL) "
+    "SELECT job_level, age_days, at_risk, closed, "
+    "product(1 - closed / at_risk) OVER (PARTITION BY job_level ORDER BY age_days) AS open_share FROM risk"
+)
+
+
 def open_posting_age(postings: DataFrame) -> DataFrame:
     """Per job location and level, how long the postings still open have been listed so far.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import approx, companies, geo, graph, quality, reports, skills, trends
+from jobscope.operators import approx, companies, geo, graph, hiring, quality, reports, skills, trends
 from jobscope.plans import inputs
 from jobscope.session import table_path
 from jobscope.sources.tables import (
@@ -63,9 +63,11 @@ def city_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly mean durations per year, merged into the keyed yearly table."""
-    return merge_into_versioned(trends.monthly_duration(inputs.postings(spark, data_dir)),
-                                _out(spark, data_dir, "summaries", "year_features"), ["year"])
+    """Monthly mean durations per year; merged into the keyed yearly table, which keeps years of earlier inputs too."""
+    table = _out(spark, data_dir, "summaries", "year_features")
+    own = materialize(trends.monthly_duration(inputs.postings(spark, data_dir)), f"{table}_of_run")
+    merge_into_versioned(own, table, ["year"])
+    return own
 
 
 def company_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +203,18 @@ def company_hiring_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.company_hiring_trend(inputs.postings(spark, data_dir))
 
 
+def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job level the share of postings still open after each number of days, open ones counted fairly."""
+    return trends.posting_survival(inputs.postings(spark, data_dir))
+
+
+def companies_hiring_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and month: postings and estimated companies of the twelve months up to it, from stored monthly summaries."""
+    monthly = publish_summary(hiring.monthly_companies(inputs.postings(spark, data_dir)),
+                              _out(spark, data_dir, "summaries", "monthly_companies"), ["location_key", "year", "month"])
+    return hiring.companies_over_periods(monthly)
+
+
 def open_posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job location and level: open postings and how many days they have been listed so far."""
     return trends.open_posting_age(inputs.postings(spark, data_dir))
@@ -262,8 +276,8 @@ def approx_distinct_skills_per_level(spark: SparkSession, data_dir: str) -> Data
 
 def location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location request answered from the heat map, with a status."""
-    return reports.lookup_locations(geo.location_stats(inputs.postings(spark, data_dir)),
-                                    inputs.requests(spark, data_dir))
+    requests = inputs.requests(spark, data_dir)
+    return reports.lookup_locations(geo.location_stats(reports.requested(inputs.postings(spark, data_dir), requests)), requests)
 
 
 def location_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,5 +297,5 @@ def yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request validated, looked up and rendered as display values."""
-    return reports.location_request_reports(geo.location_stats(inputs.postings(spark, data_dir)),
-                                            inputs.requests(spark, data_dir))
+    requests = inputs.requests(spark, data_dir)
+    return reports.location_request_reports(geo.location_stats(reports.requested(inputs.postings(spark, data_dir), requests)), requests)

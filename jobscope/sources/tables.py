@@ -105,6 +105,16 @@ def materialize(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return _write_new_version(df, path, fmt)
 
 
+def materialize_parts(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> DataFrame:
+    """Store ``df`` as a new version with a sub-table ``by=value`` for each value of that column, in one pass.
+
+    A filter on the column reads only the sub-tables that it allows.
+    """
+    target = _next_version(df.sparkSession, path)
+    df.write.mode("errorifexists").partitionBy(by).format(fmt).save(target)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(target)
+
+
 def publish_summary(df: DataFrame, path: str, keys: Sequence[str],
                     order: Sequence | None = None, fmt: str = "parquet") -> DataFrame:
     """Publish a keyed summary as the table's new version, replacing the previous one for readers.
