@@ -148,19 +148,31 @@ def posting_status_periods(feed: DataFrame) -> DataFrame:
     A period is a longest run of updates with the same status in order of
     (offset, partition, topic); it ends when the next one starts. Updates without a
     clear status don't count. Late timestamps are kept, so a period may end before it starts.
+
+    The updates are sorted into parts by link and order, and a busy link spreads over many of them.
+    Runs are found within each part. Then one row per link and part tells whether a part goes on
+    with the run of the one before, and how many periods came before it.
     """
     status = F.col("fields")["is_being_worked"]
     updates = (accepted(classified_records(feed))
                .select("job_link", "timestamp", F.struct("offset", "partition", "topic").alias("_at"),
                        F.when(status.isin("t", "true"), True).when(status.isin("f", "false"), False).alias("is_open"))
-               .filter(F.col("is_open").isNotNull()))
-    in_order = Window.partitionBy("job_link").orderBy("_at")
-    starts = F.coalesce(F.col("is_open") != F.lag("is_open").over(in_order), F.lit(True))
-    periods = (updates.withColumn("_starts", starts.cast("int")).withColumn("period", F.sum("_starts").over(in_order).cast("int"))
-               .groupBy("job_link", "period")
+               .filter(F.col("is_open").isNotNull())
+               .repartitionByRange("job_link", "_at").withColumn("_part", F.spark_partition_id()).checkpoint())
+    in_part = Window.partitionBy("job_link", "_part").orderBy("_at")
+    turns = F.coalesce((F.col("is_open") != F.lag("is_open").over(in_part)).cast("int"), F.lit(0))
+    runs = updates.withColumn("_turns", turns).withColumn("_run", F.sum("_turns").over(in_part))
+    across = Window.partitionBy("job_link").orderBy("_part")
+    opens = F.coalesce((F.col("_first") != F.lag("_last").over(across)).cast("int"), F.lit(1))
+    parts = (runs.groupBy("job_link", "_part")
+             .agg(F.min_by("is_open", "_at").alias("_first"), F.max_by("is_open", "_at").alias("_last"), F.max("_run").alias("_turned"))
+             .withColumn("_opens", opens)
+             .select("job_link", "_part", (F.sum(F.col("_turned") + F.col("_opens")).over(across) - F.col("_turned")).alias("_before")))
+    periods = (runs.join(parts, ["job_link", "_part"]).groupBy("job_link", (F.col("_before") + F.col("_run")).cast("int").alias("period"))
                .agg(F.first("is_open").alias("is_open"), F.min_by("timestamp", "_at").alias("started_at"), F.count("*").alias("updates")))
-    ended = F.lead("started_at").over(Window.partitionBy("job_link").orderBy("period"))
-    return periods.select("job_link", "period", "is_open", "started_at", ended.alias("ended_at"), "updates")
+    following = periods.select("job_link", (F.col("period") - 1).alias("period"), F.col("started_at").alias("ended_at"))
+    return (periods.join(following, ["job_link", "period"], "left")
+            .select("job_link", "period", "is_open", "started_at", "ended_at", "updates"))
 
 
 def feed_key_mismatch(feed: DataFrame) -> DataFrame:
