@@ -45,26 +45,30 @@ def quoted_passages(text: Column) -> Column:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages with their own text, the hashes of its passages in said and of those they quote in quoted."""
+    """Distinct messages with their own text, the hashes of its passages in said and of those they quote in quoted.
+
+    ``at`` tells messages of a conversation apart and puts them in order: the turn and a hash of the message.
+    """
     whole = F.coalesce("text", F.lit(""))
     # Under the name text, the first result would stand for the column in the second expression.
     own = messages.select("conv_id", "turn", "role", own_text(whole).alias("own"), quoted_passages(whole).alias("quoted"))
-    return own.withColumnRenamed("own", "text").distinct().withColumn("said", passage_hashes(F.col("text")))
+    at = F.struct("turn", F.xxhash64("role", "own", "quoted").alias("message"))
+    return own.distinct().withColumn("at", at).withColumnRenamed("own", "text").withColumn("said", passage_hashes(F.col("text")))
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
-    """(conv_id, turn, reply_to) of the messages that answer another one of their conversation.
+    """(conv_id, at, up) of the messages that answer another one of their conversation, ``up``.
 
     A passage belongs to the first message that says it itself. A message
     answers the latest earlier message that it quotes at the lowest level at
     which any quoted passage is known.
     """
-    said = (parsed.select("conv_id", "turn", F.explode("said").alias("hash"))
-            .groupBy("conv_id", "hash").agg(F.min("turn").alias("said")))
-    quotes = (parsed.select("conv_id", "turn", F.explode("quoted").alias("quote"))
-              .select("conv_id", "turn", "quote.level", F.explode("quote.hashes").alias("hash")))
-    return (quotes.join(said, ["conv_id", "hash"]).filter(F.col("said") < F.col("turn"))
-            .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "said"))["said"].alias("reply_to")))
+    said = (parsed.filter(F.col("turn").isNotNull()).select("conv_id", "at", F.explode("said").alias("hash"))
+            .groupBy("conv_id", "hash").agg(F.min("at").alias("said")))
+    quotes = (parsed.select("conv_id", "at", F.explode("quoted").alias("quote"))
+              .select("conv_id", "at", "quote.level", F.explode("quote.hashes").alias("hash")))
+    return (quotes.join(said, ["conv_id", "hash"]).filter(F.col("said.turn") < F.col("at.turn"))
+            .groupBy("conv_id", "at").agg(F.max(F.struct(-F.col("level"), "said"))["said"].alias("up")))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -72,24 +76,26 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     ``thread`` is the turn that opened the thread, ``depth`` the number of
     messages that lead from there to this one. The result is sorted by
-    conversation, thread and turn, so that a reply follows what it answers.
+    conversation, thread and turn, so that a reply follows what it answers. Of several messages
+    in a turn each has its own answers and depth.
     Messages without conv_id or turn can't be linked: each is a thread of its
     own. NULL text is empty; repeated rows count once; other columns play no part.
     Replies are followed to their openings in steps of doubling length.
     """
     parsed = parse_messages(messages).checkpoint()
     replies = link_replies(parsed).checkpoint()
-    steps = replies.select("conv_id", "turn", F.col("reply_to").alias("up"), F.lit(1).cast("long").alias("depth"))
+    steps = replies.select("conv_id", "at", "up", F.lit(1).cast("long").alias("depth"))
     while True:
-        onward = steps.select("conv_id", F.col("turn").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
+        onward = steps.select("conv_id", F.col("at").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
         joined = (steps.join(onward, ["conv_id", "up"], "left")
-                  .select("conv_id", "turn", F.coalesce("_up", "up").alias("up"),
+                  .select("conv_id", "at", F.coalesce("_up", "up").alias("up"),
                           (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_up").isNotNull().alias("moved"))
                   .checkpoint())
         steps = joined.drop("moved")
         if joined.filter("moved").isEmpty():
             break
-    return (parsed.join(steps.join(replies, ["conv_id", "turn"]), ["conv_id", "turn"], "left")
-            .select("conv_id", F.coalesce("up", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"),
+    answered = steps.join(replies.select("conv_id", "at", F.col("up.turn").alias("reply_to")), ["conv_id", "at"])
+    return (parsed.join(answered, ["conv_id", "at"], "left")
+            .select("conv_id", F.coalesce("up.turn", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     "turn", "reply_to", "role", "text")
             .orderBy("conv_id", "thread", "turn"))

@@ -91,6 +91,15 @@ def test_pages_keep_every_row(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+def test_messages_of_one_turn_have_their_own_answers(spark):
+    # Messages made up for this test.
+    rows = [(1, 0, "ann", "Shall we meet?"), (1, 1, "bob", "> Shall we meet?\nYes."), (1, 1, "cid", "By the way"), (1, 2, "dan", "> By the way\nWhat?"),
+            (1, 2, "eve", "> Yes.\nFine.")]
+    found = build_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r["role"], r["thread"], r["depth"], r["reply_to"]) for r in found) == [
+        ("ann", 0, 0, None), ("bob", 0, 1, 0), ("cid", 1, 0, None), ("dan", 1, 1, 1), ("eve", 0, 2, 1)]
+
+
 def test_conversations_follow_their_quotations(spark):
     # Messages made up for this test.
     rows = [(1, 0, "ann", "Shall we meet?\nOn Monday?"), (1, 1, "bob", "ann wrote:\n> Shall we meet?\n> On Monday?\n\nYes."),
