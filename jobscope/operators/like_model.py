@@ -19,6 +19,8 @@ from jobscope.operators.skills import normalized_mentions
 
 #: The facts that the model weighs.
 FACTS = ["seeker_likes", "posting_likes", "shared_skills", "same_country", "same_level"]
+#: Name under which the model keeps the rate of likes that it started from.
+USUAL = "usual_rate"
 FOLDS = 5
 #: A seeker or posting starts as if it had this many judgements at the usual rate of likes.
 PRIOR = 5.0
@@ -56,19 +58,32 @@ def with_fold(judged: DataFrame) -> DataFrame:
                                "fold": F.pmod(F.xxhash64("event_id"), F.lit(FOLDS)).cast("int")})
 
 
-def learn_likes(described: DataFrame) -> DataFrame:
+def learn_likes(described: DataFrame, usual: float) -> DataFrame:
     """The weights (fact, weight) of a logistic regression of ``liked``; the fact '' is the constant.
 
     ``described`` must hold both likes and skips.
     """
     rows = VectorAssembler(inputCols=FACTS, outputCol="facts").transform(described)
     model = LogisticRegression(featuresCol="facts", labelCol="liked", regParam=1e-3).fit(rows)
-    weights = [*zip(FACTS, map(float, model.coefficients), strict=True), ("", float(model.intercept))]
+    weights = [*zip(FACTS, map(float, model.coefficients), strict=True), ("", float(model.intercept)), (USUAL, float(usual))]
     return described.sparkSession.createDataFrame(weights, "fact string, weight double")
 
 
+def _as_dict(weights: DataFrame) -> dict[str, float]:
+    return {r["fact"]: r["weight"] for r in weights.limit(len(FACTS) + 2).collect()}
+
+
+def score_pairs(pairs: DataFrame, weights: DataFrame, known: DataFrame, profiles: DataFrame, postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """``pairs`` (user_id, job_link, ...) with the probability of a like by a model learnt before.
+
+    ``known`` holds the judgements so far, with liked and fold (see :func:`with_fold`).
+    """
+    described = describe(pairs.withColumn("fold", F.lit(-1)), known, profiles, postings, skills, _as_dict(weights)[USUAL])
+    return described.select(*pairs.columns, like_probability(weights).alias("like_probability"))
+
+
 def like_probability(weights: DataFrame) -> Column:
     """The probability of a like from the columns ``FACTS``."""
-    known = {r["fact"]: r["weight"] for r in weights.limit(len(FACTS) + 1).collect()}
+    known = _as_dict(weights)
     total = reduce(lambda a, b: a + b, [F.col(f) * known[f] for f in FACTS], F.lit(known[""]))
     return 1 / (1 + F.exp(-total))

@@ -56,3 +56,11 @@ def test_predicted_likes_rank_later_likes_first(spark):
     better = (ranks[liked].sum() - liked.sum() * (liked.sum() + 1) / 2) / (liked.sum() * (~liked).sum())
     assert better >= 0.67
     assert rows["like_probability"].mean() == pytest.approx(np.mean(liked), abs=0.05)
+
+
+def test_a_later_run_scores_with_the_stored_model(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    seeker_jobs.predict_seeker_likes(spark, data_dir).count()
+    pairs = spark.createDataFrame([(1, "nowhere"), (-5, "nowhere"), (1, "nowhere")], "user_id long, job_link string")
+    found = seeker_jobs.score_new_pairs(spark, data_dir, pairs).collect()
+    assert len(found) == 3 and all(0 < r["like_probability"] < 1 for r in found)
