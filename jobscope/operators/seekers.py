@@ -14,6 +14,8 @@ from jobscope.operators.skills import normalized_mentions
 
 MARKET = ["search_country", "job_level"]
 LIKE, SKIP = "like", "skip"
+#: Likes of one seeker that a task pairs with the others.
+LIKES_AT_ONCE = 1000
 
 
 def judgements(events: DataFrame) -> DataFrame:
@@ -36,13 +38,17 @@ def also_liked(events: DataFrame, k: int = 5) -> DataFrame:
     """Per posting the ``k`` others that most of the seekers who like it like too.
 
     Seekers who like a single posting link nothing and are left out before the
-    join. The join gives one row per seeker and pair of their likes.
+    join. The join gives one row per seeker and pair of their likes. The likes of a very
+    active seeker are dealt to parts, each of which meets all of them in a task of its
+    own, where the pairs are counted before they are exchanged.
     """
     likes = liked_postings(events)
-    several = likes.groupBy("user_id").count().filter("count > 1").select("user_id")
+    several = (likes.groupBy("user_id").count().filter("count > 1")
+               .select("user_id", F.ceil(F.col("count") / LIKES_AT_ONCE).alias("_parts")))
     likes = likes.join(several, "user_id")
-    others = likes.withColumnRenamed("job_link", "other_job_link")
-    shared = (likes.join(others, "user_id").filter(F.col("job_link") != F.col("other_job_link"))
+    others = likes.select("user_id", F.col("job_link").alias("other_job_link"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)).alias("_part"))
+    likes = likes.withColumn("_part", F.pmod(F.xxhash64("job_link"), F.col("_parts")))
+    shared = (likes.join(others, ["user_id", "_part"]).filter(F.col("job_link") != F.col("other_job_link"))
               .groupBy("job_link", "other_job_link").agg(F.count("*").alias("shared_likes")))
     return (_ranked(shared, "job_link", [F.desc("shared_likes"), F.asc("other_job_link")], k)
             .select("job_link", "rank", "other_job_link", "shared_likes"))

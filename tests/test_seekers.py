@@ -64,3 +64,14 @@ def test_a_later_run_scores_with_the_stored_model(spark):
     pairs = spark.createDataFrame([(1, "nowhere"), (-5, "nowhere"), (1, "nowhere")], "user_id long, job_link string")
     found = seeker_jobs.score_new_pairs(spark, data_dir, pairs).collect()
     assert len(found) == 3 and all(0 < r["like_probability"] < 1 for r in found)
+
+
+def test_likes_of_a_busy_seeker_are_paired_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(seekers, "LIKES_AT_ONCE", 4)
+    at = datetime(2024, 12, 1)
+    rows = [(k, 1, f"p{k:02}", "like", at) for k in range(30)] + [(100, 2, "p00", "like", at), (101, 2, "p29", "like", at), (102, 3, "p05", "like", at)]
+    events = spark.createDataFrame(rows, "event_id long, user_id long, job_link string, action string, ts timestamp")
+    found = {(r["job_link"], r["rank"]): (r["other_job_link"], r["shared_likes"]) for r in seekers.also_liked(events).collect()}
+    assert len(found) == 150
+    assert [found["p00", n] for n in (1, 2, 3)] == [("p29", 2), ("p01", 1), ("p02", 1)]
+    assert [found["p05", n] for n in (1, 2)] == [("p00", 1), ("p01", 1)]
