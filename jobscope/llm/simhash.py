@@ -7,6 +7,7 @@ distance to the vantage point (triangle inequality). So it is enough that
 those inside which lie that close to the border also visit the outer shards.
 Within a shard the same split prunes the search down to small sets, which are
 compared exactly. A shard reports links that connect its groups, not all pairs.
+A shard too dense for the tree to part is searched by pairs of blocks.
 """
 
 from __future__ import annotations
@@ -146,12 +147,29 @@ def links_within(prints: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray
     return moved, label[moved]
 
 
-def fingerprint_links(prints: DataFrame, bound: int, shard_rows: int = 20_000, sample_rows: int = 1 << 16) -> DataFrame:
+def in_block_pairs(dealt: DataFrame, shard_rows: int) -> DataFrame:
+    """``dealt`` with the columns first and second: the pair of blocks in which a row of its shard is searched.
+
+    A shard of at most ``shard_rows`` rows is one group. A larger one, whose
+    fingerprints lie too close together for the tree to part them, is cut into
+    blocks of half that size, and every two blocks meet in a group of their own.
+    """
+    blocks = F.ceil(2 * F.count("*") / shard_rows).cast("int")
+    large = dealt.groupBy("shard").agg(blocks.alias("blocks")).filter(F.col("blocks") > 2)
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != own)
+    pair = lambda a, b: F.struct(F.least(a, b).alias("first"), F.greatest(a, b).alias("second"))
+    pairs = F.when(F.col("blocks").isNull(), F.array(pair(F.lit(0), F.lit(0)))).otherwise(F.transform(others, lambda other: pair(own, other)))
+    # There are at most as many shards as sampled fingerprints.
+    return dealt.join(F.broadcast(large), "shard", "left").select("shard", "fingerprint", "id", F.inline(pairs))
+
+
+def fingerprint_links(prints: DataFrame, bound: int, shard_rows: int = 20_000, sample_rows: int = 1 << 18) -> DataFrame:
     """Links (src, dst) between ids whose distinct fingerprints are within ``bound`` bits, directly or by steps.
 
     ``prints`` has one row (fingerprint, id) per distinct fingerprint. The
     tree is built from at most ``sample_rows`` of them, which shapes the shards
-    but not the result.
+    but not the result. No task gets many more than ``shard_rows`` fingerprints.
     """
     rows = prints.count()
     sample = [r[0] for r in prints.select("fingerprint").orderBy(F.xxhash64("fingerprint"), "fingerprint")
@@ -164,14 +182,14 @@ def fingerprint_links(prints: DataFrame, bound: int, shard_rows: int = 20_000, s
             yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), batch["fingerprint"].take(pa.array(at)),
                                               batch["id"].take(pa.array(at))], ["shard", "fingerprint", "id"])
 
-    def link(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("id")
-        ids = shard["id"].to_numpy()
-        a, b = links_within(shard["fingerprint"].to_numpy().view(np.uint64), bound)
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("id")
+        ids = group["id"].to_numpy()
+        a, b = links_within(group["fingerprint"].to_numpy().view(np.uint64), bound)
         return pd.DataFrame({"src": ids[a], "dst": ids[b]})
 
     dealt = prints.select("fingerprint", "id").mapInArrow(deal, "shard long, fingerprint long, id long")
-    return dealt.groupBy("shard").applyInPandas(link, "src long, dst long")
+    return in_block_pairs(dealt, shard_rows).groupBy("shard", "first", "second").applyInPandas(link, "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from jobscope.llm import decontaminate, line_dedup, simhash
 from jobscope.llm.simhash import fingerprint_links, links_within
@@ -40,8 +42,9 @@ def test_links_connect_what_brute_force_connects(monkeypatch):
         assert label.tolist() == components(prints, 2)
 
 
-def test_shards_lose_no_link(spark):
-    prints = made_up_prints(4, 60, 8)
+@pytest.mark.parametrize(("centres", "near"), [(60, 8), (2, 150)])
+def test_shards_lose_no_link(spark, centres, near):
+    prints = made_up_prints(4, centres, near)
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     rows = spark.createDataFrame([(p, k) for k, p in enumerate(signed)], "fingerprint long, id long")
     links = fingerprint_links(rows, 2, shard_rows=40).collect()
@@ -55,6 +58,17 @@ def test_shards_lose_no_link(spark):
     assert label == components(prints, 2)
 
 
+def test_a_dense_shard_is_spread_over_pairs_of_blocks(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") < 970, 1).otherwise(2).alias("shard"), F.col("id").alias("fingerprint"), "id")
+    groups = {}
+    for r in simhash.in_block_pairs(rows, 100).collect():
+        groups.setdefault((r["shard"], r["first"], r["second"]), set()).add(r["id"])
+    assert groups.pop((2, 0, 0)) == set(range(970, 1000))
+    assert max(len(g) for g in groups.values()) < 150
+    met = {(a, b) for g in groups.values() for a in g for b in g}
+    assert len(met) == 970 * 970
+
+
 def test_near_duplicate_groups_of_odd_rows(spark):
     long = " ".join(f"word{k}" for k in range(70_000))
     rows = [(5, "One two  three four"), (3, "one TWO\tthree four"), (8, None), (9, ""), (2, "solo"), (None, "solo"), (7, long), (7, long), (1, "É é")]
