@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions import is_open
+from jobscope.operators.related import rarest_first
 from jobscope.operators.skills import normalized_mentions
 
 MARKET = ["search_country", "job_level"]
 LIKE, SKIP = "like", "skip"
 #: Likes of one seeker that a task pairs with the others.
 LIKES_AT_ONCE = 1000
+#: How many of a seeker's rarest skills lead to the postings that bound their best scores.
+RAREST = 3
 
 
 def judgements(events: DataFrame) -> DataFrame:
@@ -67,26 +70,64 @@ def _market_links(postings: DataFrame, open_values: tuple[str, ...]) -> DataFram
             .select(*MARKET, "job_link").distinct())
 
 
+def fitting_postings(seekers: DataFrame, listed: DataFrame, first: int | None = None) -> DataFrame:
+    """Pairs of a seeker and a posting of their market whose skill sets may reach the similarity ``least`` of the seeker.
+
+    ``seekers`` and ``listed`` have their skills in the same order, rarest first. Sets that are
+    similar enough share one of the seeker's first skills, and after the first one that they
+    share, both must have enough left. So common skills, which come last, bring few pairs
+    together. ``first`` looks only for postings that list one of so many first skills.
+    """
+    size = F.size("skills")
+    tried = size - F.ceil(size * F.col("least") - 1e-9).cast("int") + 1
+    if first is not None:
+        tried = F.least(tried, F.lit(first))
+    wanted = seekers.select("user_id", *MARKET, "least", size.alias("_known"),
+                            F.posexplode(F.slice("skills", F.lit(1), tried)).alias("_at", "skill"))
+    offered = listed.select("job_link", *MARKET, size.alias("_listed"), F.posexplode("skills").alias("_place", "skill"))
+    left = F.least(F.col("_known") - F.col("_at"), F.col("_listed") - F.col("_place"))
+    needed = (F.col("_known") + F.col("_listed")) * F.col("least") / (1 + F.col("least"))
+    return (wanted.join(offered, [*MARKET, "skill"]).filter(left >= needed - 1e-9)
+            .select("user_id", *MARKET, "job_link").distinct())
+
+
+def with_least_score(seekers: DataFrame, listed: DataFrame, judged: DataFrame, k: int) -> DataFrame:
+    """``seekers`` with ``least``, a score that ``k`` postings they haven't judged reach; 0 if fewer are found.
+
+    It is the ``k``-th best among the postings that list one of the seeker's rarest skills.
+    """
+    unbound = seekers.withColumn("least", F.lit(0.0))
+    best = _best_fits(fitting_postings(unbound, listed, RAREST), seekers, listed, judged, k)
+    least = best.filter(F.col("rank") == k).select("user_id", F.col("score").alias("_score"))
+    return seekers.join(least, "user_id", "left").withColumn("least", F.coalesce("_score", F.lit(0.0))).drop("_score")
+
+
+def _best_fits(pairs: DataFrame, seekers: DataFrame, listed: DataFrame, judged: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of each seeker's ``pairs`` by score, without postings they judged."""
+    full = (pairs.join(judged, ["user_id", "job_link"], "left_anti")
+            .join(seekers.select("user_id", *MARKET, F.col("skills").alias("_known")), ["user_id", *MARKET])
+            .join(listed.select("job_link", *MARKET, F.col("skills").alias("_listed")), ["job_link", *MARKET]))
+    both = F.size(F.array_intersect("_known", "_listed"))
+    scored = full.select("user_id", "job_link", (both / (F.size("_known") + F.size("_listed") - both)).alias("score"))
+    return _ranked(scored, "user_id", [F.desc("score"), F.asc("job_link")], k)
+
+
 def personal_recommendations(profiles: DataFrame, events: DataFrame, postings: DataFrame, skills: DataFrame,
                              k: int = 10) -> DataFrame:
     """Per seeker the ``k`` open postings of their market whose skills fit the profile best.
 
     The score is the number of skills in both sets divided by the number in
-    either. Seekers meet postings through the skills they share, never as
-    every seeker with every posting. Postings that the seeker ever liked or
-    skipped are left out.
+    either. Postings that list one of a seeker's rarest skills show which score the
+    ``k`` best reach at least; then only postings that may reach it are compared. Postings
+    that the seeker ever liked or skipped are left out.
     """
     mentions = normalized_mentions(skills)
-    sizes = mentions.groupBy("job_link").agg(F.count("*").alias("_listed"))
-    listed = _market_links(postings, ("t", "true")).join(mentions, "job_link").join(sizes, "job_link")
-    wanted = (profile_skills(profiles)
-              .select("user_id", *MARKET, F.size("skills").alias("_known"), F.explode("skills").alias("skill")))
-    shared = (wanted.join(listed, [*MARKET, "skill"]).groupBy("user_id", "job_link", "_known", "_listed")
-              .agg(F.count("*").alias("_both")))
+    listed = _market_links(postings, ("t", "true")).join(rarest_first(mentions, mentions, "job_link"), "job_link").checkpoint()
+    known = profile_skills(profiles).select("user_id", *MARKET, F.explode("skills").alias("skill"))
+    seekers = rarest_first(known, mentions, "user_id", *MARKET).checkpoint()
     judged = events.filter(F.col("action").isin(LIKE, SKIP)).select("user_id", "job_link").distinct()
-    scored = (shared.join(judged, ["user_id", "job_link"], "left_anti")
-              .withColumn("score", F.col("_both") / (F.col("_known") + F.col("_listed") - F.col("_both"))))
-    return (_ranked(scored, "user_id", [F.desc("score"), F.asc("job_link")], k)
+    bounded = with_least_score(seekers, listed, judged, k).checkpoint()
+    return (_best_fits(fitting_postings(bounded, listed), seekers, listed, judged, k)
             .select("user_id", "rank", "job_link", "score"))
 
 

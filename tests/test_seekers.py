@@ -7,9 +7,12 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from jobscope.operators import seekers
 from jobscope.operators.feed import posting_status_periods
+from jobscope.operators.related import rarest_first
+from jobscope.operators.skills import normalized_mentions
 from jobscope.plans import seeker_jobs
 from jobscope.schemas import FEED_SCHEMA
 from tests.conftest import data_root
@@ -75,3 +78,34 @@ def test_likes_of_a_busy_seeker_are_paired_in_parts(spark, monkeypatch):
     assert len(found) == 150
     assert [found["p00", n] for n in (1, 2, 3)] == [("p29", 2), ("p01", 1), ("p02", 1)]
     assert [found["p05", n] for n in (1, 2)] == [("p00", 1), ("p01", 1)]
+
+
+def test_recommendations_compare_few_postings_and_equal_brute_force(spark):
+    draw = np.random.default_rng(5)
+    # Made-up skill sets in which a few skills are very common.
+    share = 1 / np.arange(1, 201)
+    drawn = lambda: [f"s{s}" for s in draw.choice(200, size=draw.integers(1, 15), replace=False, p=share / share.sum())]
+    offers = {f"job{n}": drawn() for n in range(1500)}
+    known = {n: drawn() for n in range(40)}
+    known[40] = known[41] = ["rare thing", "s0"]
+    judged = {(n, f"job{int(j)}") for n in known for j in draw.integers(0, 1500, 30)}
+    postings = spark.createDataFrame([(j, "t", "US", "Senior") for j in offers], POSTINGS)
+    skills = spark.createDataFrame([(j, ",".join(s)) for j, s in offers.items()], "job_link string, job_skills string")
+    profiles = spark.createDataFrame([(n, "US", "Senior", s) for n, s in known.items()], PROFILES)
+    events = spark.createDataFrame([(n, j, "skip") for n, j in judged], "user_id long, job_link string, action string")
+
+    want = []
+    for n, mine in known.items():
+        scores = [(len(set(mine) & set(s)) / len(set(mine) | set(s)), j) for j, s in offers.items() if (n, j) not in judged]
+        best = sorted((s for s in scores if s[0] > 0), key=lambda s: (-s[0], s[1]))[:10]
+        want += [(n, rank, j, score) for rank, (score, j) in enumerate(best, 1)]
+    got = seekers.personal_recommendations(profiles, events, postings, skills).orderBy("user_id", "rank").collect()
+    assert [tuple(r) for r in got] == want
+
+    mentions = normalized_mentions(skills)
+    listed = postings.join(rarest_first(mentions, mentions, "job_link"), "job_link").cache()
+    own = profiles.select("user_id", *seekers.MARKET, F.explode("skills").alias("skill"))
+    sets = rarest_first(own, mentions, "user_id", *seekers.MARKET).cache()
+    bounded = seekers.with_least_score(sets, listed, events.select("user_id", "job_link"), 10)
+    every = seekers.fitting_postings(sets.withColumn("least", F.lit(0.0)), listed).count()
+    assert seekers.fitting_postings(bounded, listed).count() < every / 4
