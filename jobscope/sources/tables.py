@@ -126,13 +126,15 @@ def publish_summary(df: DataFrame, path: str, keys: Sequence[str],
     return _write_new_version(df, path, fmt, sort_cols)
 
 
-def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet", sort_cols: Sequence | None = None) -> None:
+def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet", sort_cols: Sequence | None = None,
+                     partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's output to its own folder, once.
 
     A batch run again after a restart produces the same rows, so a folder
     already completed by an earlier attempt is kept as it is; an incomplete
     one, left by an attempt of the same batch that failed, is replaced.
-    ``sort_cols`` range-partitions and sorts the rows as a published summary.
+    ``sort_cols`` range-partitions and sorts the rows as a published summary;
+    ``partition_by`` gives each value of those columns a folder of its own.
     """
     from jobscope.sources.fs import exists
 
@@ -142,7 +144,7 @@ def write_batch_once(df: DataFrame, path: str, fmt: str = "parquet", sort_cols:
         df.write.format("noop").mode("overwrite").save()
         return
     out = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols) if sort_cols else df
-    out.write.mode("overwrite").format(fmt).save(path)
+    out.write.mode("overwrite").format(fmt).partitionBy(*partition_by).save(path)
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
