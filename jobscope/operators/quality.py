@@ -26,14 +26,6 @@ def with_issues(postings: DataFrame) -> DataFrame:
     return postings.select(*POSTING_COLUMNS, issues.alias("issues"))
 
 
-def split_valid(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows unchanged, offending rows with their issues) from one pass of checks."""
-    checked = with_issues(postings)
-    clean = checked.filter(F.size("issues") == 0).select(*POSTING_COLUMNS)
-    bad = checked.filter(F.size("issues") > 0)
-    return clean, bad
-
-
 def dedupe_postings(postings: DataFrame) -> DataFrame:
     """One row per job_link: a copy with the latest processing date (NULL lowest), plus ``copies``.
 

@@ -15,6 +15,7 @@ from jobscope.session import table_path
 from jobscope.sources.tables import (
     load_columnar,
     materialize,
+    materialize_parts,
     merge_into_versioned,
     publish_summary,
 )
@@ -223,11 +224,14 @@ def open_posting_age(spark: SparkSession, data_dir: str) -> DataFrame:
 # Data quality.
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offending rows with their issues; they go to the quarantine table and clean rows on, unchanged, to the valid one."""
-    clean, bad = quality.split_valid(inputs.postings(spark, data_dir))
-    materialize(clean, _out(spark, data_dir, "valid", "job_postings"))
-    stored = materialize(bad, _out(spark, data_dir, "quarantine", "job_postings"))
-    return stored.select("job_link", "issues")
+    """Offending rows with their issues; the table of checked postings keeps them apart from the clean rows.
+
+    The postings are read and checked once. In a version of the table, ``clean=true`` holds the
+    clean rows and ``clean=false`` is the quarantine, with all columns and the issues.
+    """
+    checked = quality.with_issues(inputs.postings(spark, data_dir)).withColumn("clean", F.size("issues") == 0)
+    stored = materialize_parts(checked, _out(spark, data_dir, "checked", "job_postings"), "clean")
+    return stored.filter(~F.col("clean")).select("job_link", "issues")
 
 
 def dedupe_postings(spark: SparkSession, data_dir: str) -> DataFrame:

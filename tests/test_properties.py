@@ -60,13 +60,23 @@ def test_tables_have_a_lasting_place(spark, tmp_path):
         spark.conf.unset(TABLES_DIR)
 
 
-def test_valid_and_offending_postings_make_up_the_input(spark, sf_small):
+def _checked_postings(spark, sf_dir, clean):
     from jobscope.plans.inputs import dataset_id
     from jobscope.session import table_path
-    from jobscope.sources.tables import read_latest
-    bad = batch_jobs.validate_postings(spark, sf_small).count()
-    clean = read_latest(spark, table_path(spark, dataset_id(sf_small), "valid", "job_postings"))
-    assert bad + clean.count() == spark.read.parquet(f"{sf_small}/job_postings.parquet").count()
+    from jobscope.sources.tables import latest_version
+    return spark.read.parquet(f"{latest_version(spark, table_path(spark, dataset_id(sf_dir), 'checked', 'job_postings'))}/clean={clean}")
+
+
+def test_valid_and_offending_postings_make_up_the_input(spark, sf_small):
+    batch_jobs.validate_postings(spark, sf_small)
+    good, bad = (_checked_postings(spark, sf_small, clean).select(*POSTING_COLUMNS) for clean in ("true", "false"))
+    assert same_multiset(rows_of_spark(good.unionByName(bad)), rows_of_spark(spark.read.parquet(f"{sf_small}/job_postings.parquet").select(*POSTING_COLUMNS)))
+
+
+def test_offending_postings_are_read_from_their_part_alone(spark, sf_small):
+    result = batch_jobs.validate_postings(spark, sf_small)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(clean" in plan and "job_postings.parquet" not in plan
 
 
 def test_captured_feedback_counts_every_event_once(spark, sf_small):
@@ -193,13 +203,9 @@ def test_stream_cells_equal_batch_cells(spark, sf_small):
 
 
 def test_validate_quarantine_keeps_all_columns(spark, sf_small):
-    from jobscope.plans.inputs import dataset_id
-    from jobscope.session import table_path
-    from jobscope.sources.tables import read_latest
-
     flagged = batch_jobs.validate_postings(spark, sf_small).count()
-    stored = read_latest(spark, table_path(spark, dataset_id(sf_small), "quarantine", "job_postings"))
-    assert stored.columns == [*POSTING_COLUMNS, "issues"] and stored.count() == flagged
+    stored = _checked_postings(spark, sf_small, "false")
+    assert stored.columns == [*POSTING_COLUMNS, "issues"] and stored.count() == flagged > 0
 
 
 def test_resume_reaches_the_uninterrupted_store(spark, sf_small):
