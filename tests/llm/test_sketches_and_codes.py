@@ -96,6 +96,13 @@ def test_hard_negatives_match_brute_force(spark):
     assert hard_negatives.mine_hard_negatives(table.limit(0), table["vec_id"] % 10 == 0).count() == 0
 
 
+def test_anchors_dealt_to_every_shard_are_not_broadcast(spark):
+    table = spark.createDataFrame(made_up_vectors(2, 300), VECTORS)
+    found = hard_negatives.mine_hard_negatives(table, table["vec_id"] % 10 == 0, shard_rows=60, block_rows=20)
+    assert found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bounds_hold_every_score():
     vectors = np.random.default_rng(2).integers(-300, 300, (400, 100)).astype(np.int32)
     shard = hard_negatives.Shard.of(np.arange(400), np.zeros(400, int), vectors)
