@@ -29,13 +29,21 @@ def explode_skills(skills: DataFrame, normalize: bool = False) -> DataFrame:
             .select("job_link", F.explode(split_skills("job_skills")).alias("skill")))
 
 
+def skill_sets(skills: DataFrame) -> DataFrame:
+    """Per link its set of cleaned ``skills``: pieces trimmed of spaces, lower-cased, blanks dropped; empty if none is left.
+
+    Links without any list have no row. The lists are brought together as they were written and split
+    afterwards, so a link takes one row in the shuffle and in a task's memory instead of one per skill.
+    """
+    written = (skills.filter(F.col("job_skills").isNotNull())
+               .groupBy("job_link").agg(F.array_join(F.collect_set("job_skills"), ",").alias("_written")))
+    cleaned = F.transform(split_skills("_written"), lambda s: F.lower(F.btrim(s, F.lit(" "))))
+    return written.select("job_link", F.array_distinct(F.filter(cleaned, lambda s: s != "")).alias("skills"))
+
+
 def normalized_mentions(skills: DataFrame) -> DataFrame:
     """Cleaned mentions: trimmed of spaces, lower-cased, blanks dropped, one row per (job_link, skill)."""
-    cleaned = F.transform(split_skills("job_skills"), lambda s: F.lower(F.btrim(s, F.lit(" "))))
-    kept = F.array_distinct(F.filter(cleaned, lambda s: s != ""))
-    return (skills.filter(F.col("job_skills").isNotNull())
-            .select("job_link", F.explode(kept).alias("skill"))
-            .distinct())
+    return skill_sets(skills).select("job_link", F.explode("skills").alias("skill"))
 
 
 def posting_skills(postings: DataFrame, skills: DataFrame,
