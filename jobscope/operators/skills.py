@@ -133,17 +133,15 @@ def skill_share(counts: DataFrame, by: str = "job_level") -> DataFrame:
 
 
 def skill_cooccurrence(skills: DataFrame) -> DataFrame:
-    """Postings per unordered pair of cleaned skills listed together.
+    """Postings per unordered pair of cleaned skills listed together, with skill_a < skill_b.
 
-    Each job_link's cleaned set is paired with itself on job_link, keeping
-    pairs with skill_a < skill_b. The pairs are the output itself: a posting
-    with k distinct skills contributes k(k-1)/2 of them. Adaptive execution
-    splits a skewed join partition; counting is combined map-side per pair.
+    The pairs are the output itself: a posting with k distinct skills contributes k(k-1)/2 of them. They are
+    made from the posting's own set, without a join, and counted before they are exchanged.
     """
-    sets = normalized_mentions(skills)
-    a = sets.select("job_link", F.col("skill").alias("skill_a"))
-    b = sets.select(F.col("job_link").alias("_link"), F.col("skill").alias("skill_b"))
-    return (a.join(b, (F.col("job_link") == F.col("_link")) & (F.col("skill_a") < F.col("skill_b")))
+    first = (skill_sets(skills).select(F.array_sort("skills").alias("_all"))
+             .select("_all", F.posexplode("_all").alias("_at", "skill_a")))
+    later = F.slice("_all", F.col("_at") + 2, F.size("_all"))
+    return (first.select("skill_a", F.explode(later).alias("skill_b"))
             .groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("posting_count")))
 
 

@@ -29,3 +29,9 @@ def test_mentions_are_split_after_the_shuffle(lists):
     mentions = skills.normalized_mentions(lists)
     assert not shuffled_by_skill(mentions)
     assert sorted(map(tuple, mentions.collect())) == [("a", "go"), ("a", "jira"), ("a", "sql"), ("d", "go"), ("d", "sql")]
+
+
+def test_pairs_of_skills_need_no_join(lists):
+    pairs = skills.skill_cooccurrence(lists)
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, pairs.collect())) == [("go", "jira", 1), ("go", "sql", 2), ("jira", "sql", 1)]
