@@ -35,3 +35,10 @@ def test_pairs_of_skills_need_no_join(lists):
     pairs = skills.skill_cooccurrence(lists)
     assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, pairs.collect())) == [("go", "jira", 1), ("go", "sql", 2), ("jira", "sql", 1)]
+
+
+def test_skill_families_read_sets_not_mentions(lists, monkeypatch):
+    edges = []
+    monkeypatch.setattr(graph, "connected_components", lambda v, e: edges.append(e) or v.withColumn("label", F.col("v")))
+    assert graph.skill_graph_components(lists).count() == 3
+    assert not shuffled_by_skill(edges[0])
