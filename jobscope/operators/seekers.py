@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobscope.functions import is_open
 from jobscope.operators.related import rarest_first
-from jobscope.operators.skills import normalized_mentions
+from jobscope.operators.skills import normalized_mentions, skill_sets
 
 MARKET = ["search_country", "job_level"]
 LIKE, SKIP = "like", "skip"
@@ -139,7 +139,7 @@ def skill_gaps(profiles: DataFrame, postings: DataFrame, skills: DataFrame, k: i
     """
     links = _market_links(postings, ("t",))
     sizes = links.groupBy(*MARKET).agg(F.count("*").alias("_links"))
-    demand = (links.join(normalized_mentions(skills), "job_link").groupBy(*MARKET, "skill")
+    demand = (links.join(skill_sets(skills), "job_link").select(*MARKET, F.explode("skills").alias("skill")).groupBy(*MARKET, "skill")
               .agg(F.count("*").alias("postings"))
               .withColumn("_place", F.row_number().over(Window.partitionBy(*MARKET).orderBy(F.desc("postings"), "skill"))))
     places = profile_skills(profiles).withColumn("_place", F.explode(F.sequence(F.lit(1), F.size("skills") + k)))

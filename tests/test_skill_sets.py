@@ -42,3 +42,11 @@ def test_skill_families_read_sets_not_mentions(lists, monkeypatch):
     monkeypatch.setattr(graph, "connected_components", lambda v, e: edges.append(e) or v.withColumn("label", F.col("v")))
     assert graph.skill_graph_components(lists).count() == 3
     assert not shuffled_by_skill(edges[0])
+
+
+def test_skill_gaps_join_sets(spark, lists):
+    profiles = spark.createDataFrame([(1, "X", "Y", ["GO"])], "user_id long, search_country string, job_level string, skills array<string>")
+    postings = spark.createDataFrame([("a", "X", "Y", "t"), ("d", "X", "Y", "t")], "job_link string, search_country string, job_level string, is_being_worked string")
+    gaps = seekers.skill_gaps(profiles, postings, lists)
+    assert not shuffled_by_skill(gaps)
+    assert sorted(map(tuple, gaps.collect())) == [(1, 1, "sql", 2, 1.0), (1, 2, "jira", 1, 0.5)]
