@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators.seekers import LIKE, MARKET, profile_skills
-from jobscope.operators.skills import normalized_mentions
+from jobscope.operators.skills import skill_sets
 
 #: The facts that the model weighs.
 FACTS = ["seeker_likes", "posting_likes", "shared_skills", "same_country", "same_level"]
@@ -40,7 +40,7 @@ def _like_rate(pairs: DataFrame, known: DataFrame, key: str, name: str, usual: f
 def describe(pairs: DataFrame, known: DataFrame, profiles: DataFrame, postings: DataFrame, skills: DataFrame,
              usual: float) -> DataFrame:
     """``pairs`` (user_id, job_link, fold) with their ``FACTS``; what isn't known about a pair counts as no fit."""
-    listed = normalized_mentions(skills).groupBy("job_link").agg(F.collect_set("skill").alias("_listed"))
+    listed = skill_sets(skills).withColumnRenamed("skills", "_listed")
     seekers = profile_skills(profiles).withColumnsRenamed({c: f"_user_{c}" for c in MARKET})
     markets = postings.groupBy("job_link").agg(*[F.max(c).alias(c) for c in MARKET])
     rated = _like_rate(_like_rate(pairs, known, "user_id", "seeker_likes", usual), known, "job_link", "posting_likes", usual)
@@ -63,7 +63,8 @@ def learn_likes(described: DataFrame, usual: float) -> DataFrame:
 
     ``described`` must hold both likes and skips.
     """
-    rows = VectorAssembler(inputCols=FACTS, outputCol="facts").transform(described)
+    # Every pass of the regression reads the rows again, so their facts are worked out once and kept.
+    rows = VectorAssembler(inputCols=FACTS, outputCol="facts").transform(described).select("liked", "facts").checkpoint()
     model = LogisticRegression(featuresCol="facts", labelCol="liked", regParam=1e-3).fit(rows)
     weights = [*zip(FACTS, map(float, model.coefficients), strict=True), ("", float(model.intercept)), (USUAL, float(usual))]
     return described.sparkSession.createDataFrame(weights, "fact string, weight double")

@@ -50,3 +50,12 @@ def test_skill_gaps_join_sets(spark, lists):
     gaps = seekers.skill_gaps(profiles, postings, lists)
     assert not shuffled_by_skill(gaps)
     assert sorted(map(tuple, gaps.collect())) == [(1, 1, "sql", 2, 1.0), (1, 2, "jira", 1, 0.5)]
+
+
+def test_facts_of_likes_join_sets(spark, lists):
+    profiles = spark.createDataFrame([(1, "X", "Y", ["GO"])], "user_id long, search_country string, job_level string, skills array<string>")
+    postings = spark.createDataFrame([("d", "X", "Y", "t")], "job_link string, search_country string, job_level string, is_being_worked string")
+    pairs = spark.createDataFrame([(1, "d", 0, 1), (1, "c", 1, 0)], "user_id long, job_link string, fold int, liked int")
+    facts = like_model.describe(pairs, pairs, profiles, postings, lists, 0.5)
+    assert not shuffled_by_skill(facts)
+    assert {r["job_link"]: round(r["shared_skills"] ** 2, 6) for r in facts.collect()} == {"d": 0.5, "c": 0.0}
