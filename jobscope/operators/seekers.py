@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions import is_open
-from jobscope.operators.related import rarest_first
-from jobscope.operators.skills import normalized_mentions, skill_sets
+from jobscope.operators.similar_sets import most_similar
+from jobscope.operators.skills import skill_sets
 
 MARKET = ["search_country", "job_level"]
 LIKE, SKIP = "like", "skip"
@@ -112,23 +112,26 @@ def _best_fits(pairs: DataFrame, seekers: DataFrame, listed: DataFrame, judged:
     return _ranked(scored, "user_id", [F.desc("score"), F.asc("job_link")], k)
 
 
+def asked_by_seekers(profiles: DataFrame, events: DataFrame) -> DataFrame:
+    """Seekers with a market and skills as sets to compare, ``without`` the postings that they ever judged."""
+    judged = (events.filter(F.col("action").isin(LIKE, SKIP)).groupBy("user_id").agg(F.collect_set("job_link").alias("without")))
+    return (profile_skills(profiles).filter(F.col("search_country").isNotNull() & F.col("job_level").isNotNull() & (F.size("skills") > 0))
+            .join(judged, "user_id", "left")
+            .select(F.struct(*MARKET).alias("group"), F.col("user_id").alias("id"), "skills",
+                    F.coalesce("without", F.array().cast("array<string>")).alias("without")))
+
+
 def personal_recommendations(profiles: DataFrame, events: DataFrame, postings: DataFrame, skills: DataFrame,
                              k: int = 10) -> DataFrame:
     """Per seeker the ``k`` open postings of their market whose skills fit the profile best.
 
     The score is the number of skills in both sets divided by the number in
-    either. Postings that list one of a seeker's rarest skills show which score the
-    ``k`` best reach at least; then only postings that may reach it are compared. Postings
-    that the seeker ever liked or skipped are left out.
+    either. Postings that the seeker ever liked or skipped are left out.
     """
-    mentions = normalized_mentions(skills)
-    listed = _market_links(postings, ("t", "true")).join(rarest_first(mentions, mentions, "job_link"), "job_link").checkpoint()
-    known = profile_skills(profiles).select("user_id", *MARKET, F.explode("skills").alias("skill"))
-    seekers = rarest_first(known, mentions, "user_id", *MARKET).checkpoint()
-    judged = events.filter(F.col("action").isin(LIKE, SKIP)).select("user_id", "job_link").distinct()
-    bounded = with_least_score(seekers, listed, judged, k).checkpoint()
-    return (_best_fits(fitting_postings(bounded, listed), seekers, listed, judged, k)
-            .select("user_id", "rank", "job_link", "score"))
+    listed = (_market_links(postings, ("t", "true")).join(skill_sets(skills).filter(F.size("skills") > 0), "job_link")
+              .select(F.struct(*MARKET).alias("group"), "job_link", "skills").checkpoint())
+    found = most_similar(asked_by_seekers(profiles, events), listed, 0.0, k).withColumnRenamed("id", "user_id")
+    return _ranked(found, "user_id", [F.desc("score"), F.asc("job_link")], k).select("user_id", "rank", "job_link", "score")
 
 
 def skill_gaps(profiles: DataFrame, postings: DataFrame, skills: DataFrame, k: int = 5) -> DataFrame:
