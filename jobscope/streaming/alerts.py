@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobscope.functions import is_open
 from jobscope.operators.feed import accepted, classify
-from jobscope.operators.seekers import LIKE, MARKET, SKIP, profile_skills
-from jobscope.operators.skills import normalized_mentions
+from jobscope.operators.seekers import MARKET, asked_by_seekers
+from jobscope.operators.similar_sets import most_similar
+from jobscope.operators.skills import skill_sets
 from jobscope.sources.fs import child_dirs
 from jobscope.sources.tables import write_batch_once
 
@@ -29,19 +30,13 @@ def alerts_for(links: DataFrame, profiles: DataFrame, judged: DataFrame, posting
                min_score: float = 0.2) -> DataFrame:
     """(user_id, job_link, score) of the seekers whose market and skills fit the links and who never judged them.
 
-    The score is the number of skills in both sets divided by the number in either. Seekers and
-    postings of a market meet through the skills they share.
+    The score is the number of skills in both sets divided by the number in either.
     """
     markets = (postings.join(links, "job_link", "left_semi").filter(F.col("search_country").isNotNull() & F.col("job_level").isNotNull())
                .select(*MARKET, "job_link").distinct())
-    mentions = normalized_mentions(skills.join(links, "job_link", "left_semi"))
-    sizes = mentions.groupBy("job_link").agg(F.count("*").alias("_listed"))
-    wanted = profile_skills(profiles).select("user_id", *MARKET, F.size("skills").alias("_known"), F.explode("skills").alias("skill"))
-    shared = (wanted.join(markets.join(mentions, "job_link"), [*MARKET, "skill"])
-              .groupBy("user_id", "job_link", "_known").agg(F.count("*").alias("_both")).join(sizes, "job_link"))
-    score = F.col("_both") / (F.col("_known") + F.col("_listed") - F.col("_both"))
-    done = judged.filter(F.col("action").isin(LIKE, SKIP)).select("user_id", "job_link").distinct()
-    return shared.select("user_id", "job_link", score.alias("score")).filter(F.col("score") >= min_score).join(done, ["user_id", "job_link"], "left_anti")
+    offered = (markets.join(skill_sets(skills.join(links, "job_link", "left_semi")).filter(F.size("skills") > 0), "job_link")
+               .select(F.struct(*MARKET).alias("group"), "job_link", "skills"))
+    return most_similar(asked_by_seekers(profiles, judged), offered, min_score).withColumnRenamed("id", "user_id")
 
 
 def start_job_alerts(feed: DataFrame, root: str, profiles: DataFrame, judged: DataFrame, postings: DataFrame, skills: DataFrame,

@@ -49,3 +49,10 @@ def test_recommendations_write_no_pairs(tables):
     found = seekers.personal_recommendations(*tables, k=2)
     assert compared_in_blocks(found)
     assert [r["job_link"] for r in found.orderBy("rank").collect()] == ["j4", "j7"]
+
+
+def test_alerts_write_no_pairs(tables):
+    profiles, events, postings, skills = tables
+    found = alerts.alerts_for(postings.select("job_link"), profiles, events, postings, skills, min_score=0.5)
+    assert compared_in_blocks(found)
+    assert sorted(r["job_link"] for r in found.collect()) == ["j4", "j7"]
