@@ -56,3 +56,9 @@ def test_alerts_write_no_pairs(tables):
     found = alerts.alerts_for(postings.select("job_link"), profiles, events, postings, skills, min_score=0.5)
     assert compared_in_blocks(found)
     assert sorted(r["job_link"] for r in found.collect()) == ["j4", "j7"]
+
+
+def test_similar_postings_write_no_pairs(tables):
+    found = related.similar_postings(tables[2], tables[3], k=2)
+    assert "hashpartitioning(skill#" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["other_job_link"] for r in found.filter("job_link = 'j0'").orderBy("rank").collect()] == ["j3", "j6"]
