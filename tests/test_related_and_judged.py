@@ -11,6 +11,7 @@ from itertools import combinations, groupby
 import pandas as pd
 import pytest
 
+from jobscope.operators import frequent_groups
 from jobscope.operators.feed import posting_status_periods
 from jobscope.operators.judged import SHOWN
 from jobscope.operators.related import skill_association_rules
@@ -72,6 +73,18 @@ def test_rules_match_brute_force(spark):
     assert skill_association_rules(table.limit(0)).count() == 0
 
 
+def test_frequent_groups_are_counted_over_many_blocks(spark, monkeypatch):
+    """Sets and groups that fill several blocks give the same counts as one by one."""
+    monkeypatch.setattr(frequent_groups, "BLOCK", 50)
+    monkeypatch.setattr(frequent_groups, "GROUPS", 3)
+    rng = random.Random(11)
+    sets = [[s for k, s in enumerate("éabcdef") if rng.random() < 0.9 - k / 10] for _ in range(333)]
+    want = {group: n for size in range(1, 8) for group in combinations("abcdefé", size) if (n := sum(set(group) <= set(s) for s in sets)) >= 40}
+    table = spark.createDataFrame([(s,) for s in sets], "items array<string>").repartition(5)
+    assert {tuple(r["items"]): r["count"] for r in frequent_groups.frequent_groups(table, 40).collect()} == want
+    assert max(map(len, want)) > 3
+
+
 def test_a_busy_posting_is_spread_over_many_parts(spark):
     """One link has nearly all updates; its periods are the same as from one sorted list."""
     rng = random.Random(3)
