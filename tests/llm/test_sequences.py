@@ -34,6 +34,15 @@ def test_pieces_give_the_ids_of_whole_texts(name):
             assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_are_remembered_without_marks():
+    """Sentence ends and marks do not make new pieces of known words; the ids stay those of the whole text."""
+    encoder = PieceEncoder(file("byte_bpe_50k.json"))
+    texts = ["One two.\nOne two%%% one-two, (one) two", "two.One don't.\n\nOne two.\" one"]
+    assert [i.tolist() for i in encoder.encode(pa.array(texts[:1]))] == [encoder.tokenizer.encode(texts[0]).ids]
+    assert " two" in encoder.pieces.to_pylist() and not {" two.\nOne", " two%%%"} & set(encoder.pieces.to_pylist())
+    assert [i.tolist() for i in encoder.encode(pa.array(texts))] == [encoder.tokenizer.encode(t).ids for t in texts]
+
+
 def slow_crc32c(data):
     crc = 0xFFFFFFFF
     for byte in data:
