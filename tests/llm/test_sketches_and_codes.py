@@ -144,3 +144,9 @@ def test_vector_codes_match_brute_force(spark, count):
 
 def test_no_vectors_have_no_codes(spark):
     assert vector_codes.compress_vectors(spark.createDataFrame([], VECTORS)).count() == 0
+
+
+def test_only_shared_values_are_listed_and_the_rarest_first(spark):
+    rows = [(1, 4, [1, 2, 3, 4]), (2, 4, [2, 3, 4, 5]), (3, 4, [3, 4, 6, 7]), (4, 2, [8, 9])]
+    sets = spark.createDataFrame(rows, "v long, n long, sketch array<long>")
+    assert {r["v"]: r["listed"] for r in sketch_groups.with_listed(sets, 0.5).collect()} == {1: [2, 3], 2: [2, 3], 3: [3]}
